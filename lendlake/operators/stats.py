@@ -14,22 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import exact_ratio, pct
+from lendlake.operators.joins import attach_one_row
 from lendlake.operators.ranking import exact_quantiles, running_totals
 
 PSI_PROBS = [i / 10 for i in range(11)]
 PSI_EMPTY_SHARE = 1e-4
 
 
-def _one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row aggregate to every row.
-
-    ``one_row`` is a global aggregate (exactly one row), broadcast on a constant key.
-    """
-    left = df.withColumn("__one", F.lit(1))
-    right = F.broadcast(one_row.withColumn("__one", F.lit(1)))
-    return left.join(right, "__one").drop("__one")
-
-
 def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     """One row per distinct non-null score: bads (label 1) and goods (label 0)."""
     return (
@@ -47,7 +38,7 @@ def roc_points(df: DataFrame, label: str, score: str, **kwargs) -> DataFrame:
     counts = score_counts(df, label, score)
     totals = counts.agg(F.sum("bads").alias("__B"), F.sum("goods").alias("__G"))
     ranked = running_totals(counts, [("threshold", False)], ["bads", "goods"], **kwargs)
-    out = _one_row_join(ranked, totals)
+    out = attach_one_row(ranked, totals)
     return out.select(
         "threshold",
         F.col("cum_bads").cast("long").alias("tp"),
@@ -113,7 +104,7 @@ def ranked_rows(df: DataFrame, score: str, tie: str, **kwargs) -> DataFrame:
     base = df.where(F.col(score).isNotNull())
     ranked = running_totals(base, [(score, False), (tie, True)], **kwargs)
     n = base.agg(F.count(F.lit(1)).alias("__n"))
-    return _one_row_join(ranked, n)
+    return attach_one_row(ranked, n)
 
 
 def _exact_round(num: Column, den: Column, places: int) -> Column:
