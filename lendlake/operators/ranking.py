@@ -122,8 +122,9 @@ def running_totals(
         out = out.withColumn(position, (F.col("__off_n") + F.col("__local_pos")).cast("long"))
         for s in sums:
             out = out.withColumn(f"cum_{s}", F.col(f"__off_{s}") + F.col(f"__local_{s}"))
-    drop = [c for c in out.columns if c.startswith("__")]
-    return out.drop(*drop)
+    internal = set(keys) | {"__bucket", "__local_pos", "__bn", "__off_n"}
+    internal |= {f"__local_{s}" for s in sums} | {f"__bt_{s}" for s in sums} | {f"__off_{s}" for s in sums}
+    return out.drop(*[c for c in out.columns if c in internal])
 
 
 def exact_quantiles(
