@@ -186,11 +186,8 @@ def cashflow_features(bank: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- application
 
-def application_features(application: DataFrame, income: DataFrame) -> DataFrame:
-    """Per-customer underwriting features from the latest application and income verification."""
-    app = latest_application(application)
-    inc = income.select("customer_id", "mismatch_flag", "verified_income", "itr_assessed_income")
-    a = app.join(inc, "customer_id", "left")
+def application_feature_columns(a: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Application features of application rows already joined to their income verification."""
     declared = F.col("declared_income")
     co_flag = bool_flag("co_applicant_flag")
     effective = F.when(co_flag == 1, declared + F.coalesce(F.col("co_applicant_income"), F.lit(0))).otherwise(declared)
@@ -198,6 +195,7 @@ def application_features(application: DataFrame, income: DataFrame) -> DataFrame
     return a.select(
         "customer_id",
         "application_id",
+        *keep,
         employment_risk_rank(F.col("employment_type")).alias("employment_risk_rank"),
         bool_flag("mismatch_flag").alias("mismatch_flag"),
         co_flag.alias("co_applicant_flag"),
@@ -215,6 +213,17 @@ def application_features(application: DataFrame, income: DataFrame) -> DataFrame
     )
 
 
+def income_verification(income: DataFrame) -> DataFrame:
+    """The income-verification columns the application features use, one row per customer."""
+    return income.select("customer_id", "mismatch_flag", "verified_income", "itr_assessed_income")
+
+
+def application_features(application: DataFrame, income: DataFrame) -> DataFrame:
+    """Per-customer underwriting features from the latest application and income verification."""
+    app = latest_application(application)
+    return application_feature_columns(app.join(income_verification(income), "customer_id", "left"))
+
+
 def income_deviation(income: DataFrame) -> DataFrame:
     """Declared-versus-verified income deviation in percent, recomputed from the two amounts."""
     declared, verified = F.col("declared_income"), F.col("verified_income")

@@ -18,6 +18,7 @@ from lendlake.operators import prep, stats
 from lendlake.operators.joins import attach_one_row
 from lendlake.plans.current import current_loans, latest_cibil_pull
 from lendlake.plans.targets import target_mob_window
+from lendlake.session import checkpointed
 from lendlake.sources.catalog import Feeds
 
 SPLIT_DATE = dt.date(2023, 1, 1)
@@ -243,12 +244,13 @@ def top_drifting(drift: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _base(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return validation_base(Feeds(spark, feeds_dir))
+    """The validation base, checkpointed: the ranking and stability passes read it several times."""
+    return checkpointed(validation_base(Feeds(spark, feeds_dir)))
 
 
 def validation_base_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Labelled loans with the bureau-based stand-in probability."""
-    return _base(spark, feeds_dir)
+    return validation_base(Feeds(spark, feeds_dir))
 
 
 def pd_to_score_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

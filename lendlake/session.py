@@ -25,6 +25,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
@@ -34,20 +36,23 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, written tables and models.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  On a local master without the
-    setting a fresh private folder is made and registered; on a cluster the setting is required,
-    since a machine-local folder is not visible to every executor.
+    Uses the session's ``spark.checkpoint.dir`` (the folder itself, not the per-application
+    subfolder Spark adds for RDD checkpoints, so saved models outlive the session).  On a local
+    master without the setting a fresh private folder is made and registered; on a cluster the
+    setting is required, since a machine-local folder is not visible to every executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return str(current).removeprefix("file:")
-    if not sc.master.startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        folder = str(configured).removeprefix("file:")
+    elif sc.getCheckpointDir():
+        folder = os.path.dirname(str(sc.getCheckpointDir()).removeprefix("file:").rstrip("/"))
+    elif sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="lendlake-")
+    else:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lending jobs")
-    folder = tempfile.mkdtemp(prefix="lendlake-")
-    sc.setCheckpointDir(folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder
 
 
@@ -55,3 +60,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the work folder for one run of a job."""
     path = os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used before a table feeds several statistics passes, so the passes read the saved rows instead
+    of recomputing the joins, and a lost executor re-reads them instead of replaying the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
