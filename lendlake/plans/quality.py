@@ -48,23 +48,27 @@ def null_profile(feeds: Feeds) -> DataFrame:
 
 
 def primary_key_check(df: DataFrame, table_name: str, keys: tuple[str, ...]) -> DataFrame:
-    """Rows, null-key rows, distinct keys, duplicated keys and surplus rows of a declared key."""
+    """Rows, null-key rows, distinct keys, duplicated keys and surplus rows of a declared key.
+
+    One grouping on the key (map-side combined, so a hot key costs one row per map task) yields
+    every figure: groups with a null key part count as null-key rows, the rest as distinct keys.
+    """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    complete = df.where(~any_null)
-    per_key = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
-    key_stats = per_key.agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.count(F.when(F.col("__c") > 1, 1)).alias("duplicate_keys"),
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c")).withColumn("__null", any_null)
+    stats = per_key.agg(
+        F.coalesce(F.sum("__c"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("__null"), F.col("__c"))), F.lit(0)).alias("null_key_rows"),
+        F.count(F.when(~F.col("__null"), 1)).alias("distinct_keys"),
+        F.count(F.when(~F.col("__null") & (F.col("__c") > 1), 1)).alias("duplicate_keys"),
     )
-    row_stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(any_null, 1)).alias("null_key_rows"))
-    return attach_one_row(row_stats, key_stats).select(
+    return stats.select(
         F.lit(table_name).alias("table_name"),
         F.array(*[F.lit(k) for k in keys]).alias("key_columns"),
-        "rows",
-        "null_key_rows",
+        F.col("rows").cast("long").alias("rows"),
+        F.col("null_key_rows").cast("long").alias("null_key_rows"),
         "distinct_keys",
         "duplicate_keys",
-        (F.col("rows") - F.col("null_key_rows") - F.col("distinct_keys")).alias("excess_rows"),
+        (F.col("rows") - F.col("null_key_rows") - F.col("distinct_keys")).cast("long").alias("excess_rows"),
     )
 
 

@@ -170,6 +170,14 @@ def ks_statistic(base: DataFrame, label: str = "label", pd_col: str = "pd", **kw
     return ks.select("ks", "ks_threshold", validation_ks_status(F.col("ks")).alias("ks_status"))
 
 
+def peak_decile_ks(lift: DataFrame) -> DataFrame:
+    """The decile where the signed KS gap of a lift table peaks (the first such decile on ties)."""
+    return lift.agg(
+        F.min_by("decile", F.struct((-F.col("ks_pct")).alias("k"), F.col("decile"))).alias("decile"),
+        F.max("ks_pct").alias("ks_pct"),
+    )
+
+
 # ---------------------------------------------------------------- stability
 
 def split_by_date(base: DataFrame, split_date: dt.date = SPLIT_DATE) -> tuple[DataFrame, DataFrame]:
@@ -290,6 +298,10 @@ def lift_table_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stats.lift_table(_base(spark, feeds_dir), "label", "pd", "loan_id")
 
 
+def peak_decile_ks_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return peak_decile_ks(stats.lift_table(_base(spark, feeds_dir), "label", "pd", "loan_id"))
+
+
 def ks_decile_table_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return stats.ks_decile_table(_base(spark, feeds_dir), "label", "pd", "loan_id")
 
