@@ -12,6 +12,8 @@ prefix sum over a unique sort key:
 
 Results are exact whatever the boundaries are; the sample only balances the buckets.  When the row
 count fits one bucket (``rows_per_bucket``, checked with a count) the single-bucket plan is used.
+The keyed input is checkpointed first, so the count, the sample and the ranking pass read saved
+rows and the upstream plan runs once.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.session import checkpointed
+
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 512
 SAMPLE_PER_BUCKET = 40
@@ -88,6 +92,7 @@ def running_totals(
     keys must be numeric.
     """
     keyed, keys = _sort_keys(df, order)
+    keyed = checkpointed(keyed)
     n = keyed.count()
     buckets = min(max_buckets, max(1, math.ceil(n / max(rows_per_bucket, 1))))
     if buckets > 1:
