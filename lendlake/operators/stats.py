@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import exact_ratio, pct
 from lendlake.operators.joins import attach_one_row
-from lendlake.operators.ranking import exact_quantiles, running_totals
+from lendlake.operators.ranking import running_totals
 
 PSI_PROBS = [i / 10 for i in range(11)]
 PSI_EMPTY_SHARE = 1e-4
@@ -198,58 +198,19 @@ def ks_decile_table(df: DataFrame, label: str, score: str, tie: str, **kwargs) -
     ).orderBy("decile")
 
 
-def psi_edges(baseline: DataFrame, group: str, value: str, **kwargs) -> DataFrame:
-    """(group, edges): distinct exact 0, 10, ..., 100th percentiles of the baseline values, ascending."""
-    q = exact_quantiles(baseline, group, value, PSI_PROBS, **kwargs)
-    return q.groupBy(group).agg(
-        F.array_distinct(
-            F.transform(F.array_sort(F.collect_list(F.struct("p_index", "quantile"))), lambda s: s["quantile"])
-        ).alias("edges")
-    )
-
-
-def psi_by_group(baseline: DataFrame, current: DataFrame, group: str, value: str, **kwargs) -> DataFrame:
-    """Population stability index per group between two sets of (group, value) rows.
-
-    Bins [e0, e1), ..., [e(k-1), ek] on the baseline's distinct decile edges, last bin closed; values
-    outside [e0, ek] are not counted but stay in the denominators; an empty bin has share 1e-4;
-    fewer than three edges gives 0.  Returns (group, n_baseline, n_current, psi).
-    """
-    b = baseline.select(group, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    c = current.select(group, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    edges = psi_edges(b, group, "__v", **kwargs)  # one row per group
-    both = b.withColumn("__set", F.lit("b")).unionByName(c.withColumn("__set", F.lit("c")))
-    sizes = both.groupBy(group).agg(
-        F.sum(F.when(F.col("__set") == "b", 1).otherwise(0)).cast("long").alias("n_baseline"),
-        F.sum(F.when(F.col("__set") == "c", 1).otherwise(0)).cast("long").alias("n_current"),
-    )
-    k = F.size("edges") - 1
-    inner = F.slice("edges", 2, F.greatest(k - 1, F.lit(0)))
-    binned = (
-        both.join(F.broadcast(edges), group)
-        .where((F.col("__v") >= F.col("edges")[0]) & (F.col("__v") <= F.element_at("edges", -1)))
-        .withColumn("__bin", F.size(F.filter(inner, lambda e: e <= F.col("__v"))))
-        .groupBy(group, "__bin")
-        .agg(
-            F.sum(F.when(F.col("__set") == "b", 1).otherwise(0)).alias("__cb"),
-            F.sum(F.when(F.col("__set") == "c", 1).otherwise(0)).alias("__cc"),
-        )
-    )
-    bins = edges.select(group, F.explode(F.sequence(F.lit(0), F.greatest(k - 1, F.lit(0)))).alias("__bin"), (k).alias("__k"))
-    shares = (
-        bins.join(binned, [group, "__bin"], "left")
-        .join(sizes, group)
-        .withColumn("__sb", F.coalesce("__cb", F.lit(0)) / F.col("n_baseline"))
-        .withColumn("__sc", F.coalesce("__cc", F.lit(0)) / F.col("n_current"))
-        .withColumn("__sb", F.when(F.col("__sb") == 0, F.lit(PSI_EMPTY_SHARE)).otherwise(F.col("__sb")))
-        .withColumn("__sc", F.when(F.col("__sc") == 0, F.lit(PSI_EMPTY_SHARE)).otherwise(F.col("__sc")))
-        .withColumn("__term", (F.col("__sc") - F.col("__sb")) * F.log(F.col("__sc") / F.col("__sb")))
-    )
-    psi = shares.groupBy(group).agg(
-        F.when(F.first("__k") + 1 < 3, F.lit(0.0)).otherwise(F.sum("__term")).alias("psi")
-    )
-    return sizes.join(psi, group, "left").select(
-        group, "n_baseline", "n_current", F.coalesce("psi", F.lit(0.0)).alias("psi")
+def _wanted_positions(n: Column, probs: list[float]) -> Column:
+    """Array of (p_index, prob, lo, hi, frac) for linear-interpolation percentiles of n values."""
+    return F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("pi"),
+                F.lit(float(p)).alias("prob"),
+                F.floor(F.lit(float(p)) * (n - 1)).cast("long").alias("lo"),
+                F.ceil(F.lit(float(p)) * (n - 1)).cast("long").alias("hi"),
+                (F.lit(float(p)) * (n - 1) - F.floor(F.lit(float(p)) * (n - 1))).alias("frac"),
+            )
+            for i, p in enumerate(probs)
+        ]
     )
 
 
@@ -274,43 +235,120 @@ def kolmogorov_pvalue(t: Column, terms: int = 100) -> Column:
     return F.least(F.lit(1.0), F.greatest(F.lit(0.0), p))
 
 
-def ks_two_sample(baseline: DataFrame, current: DataFrame, group: str, value: str, min_rows: int = 5, **kwargs) -> DataFrame:
-    """Two-sample KS per group: D = sup |F_b - F_c|, p from the Kolmogorov distribution.
+def stability_by_group(
+    baseline: DataFrame, current: DataFrame, group: str, value: str, min_rows: int = 5, **kwargs
+) -> DataFrame:
+    """PSI and two-sample KS per group from one ranking of the distinct (group, value) counts.
+
+    Both sets are reduced to counts per distinct value (map-side combined), ranked once with the
+    bucketed running totals, and every statistic is read off that ranked table:
+
+    * KS: D = max |F_b - F_c| over the distinct values, p from the Kolmogorov distribution (null
+      when either side has fewer than ``min_rows`` values);
+    * PSI: edges = distinct exact 0, 10, ..., 100th percentiles of the baseline (linear
+      interpolation, found from the baseline's running counts); bins [e0, e1), ..., [e(k-1), ek],
+      last closed; values outside [e0, ek] are not counted but stay in the denominators; an empty
+      bin has share 1e-4; fewer than three edges gives 0.
 
-    Returns (group, n_baseline, n_current, ks_stat, ks_pval); statistics are null when either side
-    has fewer than ``min_rows`` values.
+    Returns (group, n_baseline, n_current, psi, ks_stat, ks_pval).
     """
     b = baseline.select(group, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
     c = current.select(group, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    both = b.withColumn("__ib", F.lit(1)).withColumn("__ic", F.lit(0)).unionByName(
-        c.withColumn("__ib", F.lit(0)).withColumn("__ic", F.lit(1))
+    both = b.select(group, "__v", F.lit(1).alias("__ib"), F.lit(0).alias("__ic")).unionByName(
+        c.select(group, "__v", F.lit(0).alias("__ib"), F.lit(1).alias("__ic"))
     )
     counts = both.groupBy(group, "__v").agg(F.sum("__ib").alias("nb"), F.sum("__ic").alias("nc"))
-    sizes = counts.groupBy(group).agg(F.sum("nb").alias("n_baseline"), F.sum("nc").alias("n_current"))
+    ranked = running_totals(counts, [(group, True), ("__v", True)], ["nb", "nc"], **kwargs)
+    sizes = ranked.groupBy(group).agg(F.sum("nb").alias("n_baseline"), F.sum("nc").alias("n_current"))
     w = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     # one row per group (bounded by the number of groups)
-    sizes = sizes.withColumn("__sb", F.coalesce(F.sum("n_baseline").over(w), F.lit(0))).withColumn(
-        "__sc", F.coalesce(F.sum("n_current").over(w), F.lit(0))
+    sizes = (
+        sizes.withColumn("__sb", F.coalesce(F.sum("n_baseline").over(w), F.lit(0)))
+        .withColumn("__sc", F.coalesce(F.sum("n_current").over(w), F.lit(0)))
+        .withColumn("__wanted", _wanted_positions(F.col("n_baseline"), PSI_PROBS))
     )
-    ranked = running_totals(counts, [(group, True), ("__v", True)], ["nb", "nc"], **kwargs)
-    gaps = ranked.join(F.broadcast(sizes), group).withColumn(
-        "__gap",
-        F.abs(
-            (F.col("cum_nb") - F.col("__sb")) / F.col("n_baseline")
-            - (F.col("cum_nc") - F.col("__sc")) / F.col("n_current")
-        ),
+    r = (
+        ranked.join(F.broadcast(sizes), group)
+        .withColumn("__cb", F.col("cum_nb") - F.col("__sb"))
+        .withColumn("__cc", F.col("cum_nc") - F.col("__sc"))
     )
-    d = gaps.groupBy(group).agg(F.max("__gap").alias("__d"))
-    out = sizes.join(d, group, "left")
-    enough = (F.col("n_baseline") >= min_rows) & (F.col("n_current") >= min_rows)
     n, m = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
+
+    ks = r.groupBy(group).agg(F.max(F.abs(F.col("__cb") / n - F.col("__cc") / m)).alias("__d"))
+
+    before, upto = F.col("__cb") - F.col("nb"), F.col("__cb")
+    hits = (
+        r.where(F.col("nb") > 0)
+        .withColumn(
+            "__hit",
+            F.explode(
+                F.filter(
+                    "__wanted",
+                    lambda w_: ((w_["lo"] >= before) & (w_["lo"] < upto)) | ((w_["hi"] >= before) & (w_["hi"] < upto)),
+                )
+            ),
+        )
+        .select(
+            group,
+            F.col("__hit.pi").alias("pi"),
+            F.col("__hit.frac").alias("frac"),
+            F.when((F.col("__hit.lo") >= before) & (F.col("__hit.lo") < upto), F.col("__v")).alias("v_lo"),
+            F.when((F.col("__hit.hi") >= before) & (F.col("__hit.hi") < upto), F.col("__v")).alias("v_hi"),
+        )
+    )
+    quantiles = hits.groupBy(group, "pi").agg(
+        (F.max("v_lo") + F.first("frac") * (F.max("v_hi") - F.max("v_lo"))).alias("q")
+    )
+    edges = quantiles.groupBy(group).agg(
+        F.array_distinct(F.transform(F.array_sort(F.collect_list(F.struct("pi", "q"))), lambda s: s["q"])).alias("edges")
+    )
+    k = F.size("edges") - 1
+    inner = F.slice("edges", 2, F.greatest(k - 1, F.lit(0)))
+    binned = (
+        r.select(group, "__v", "nb", "nc", "n_baseline", "n_current")
+        .join(F.broadcast(edges), group)
+        .where((F.col("__v") >= F.col("edges")[0]) & (F.col("__v") <= F.element_at("edges", -1)))
+        .withColumn("__bin", F.size(F.filter(inner, lambda e: e <= F.col("__v"))))
+        .groupBy(group, "__bin")
+        .agg(F.sum("nb").alias("__bb"), F.sum("nc").alias("__bc"))
+    )
+    bins = edges.select(group, F.explode(F.sequence(F.lit(0), F.greatest(k - 1, F.lit(0)))).alias("__bin"), k.alias("__k"))
+    share_b = F.coalesce("__bb", F.lit(0)) / F.col("n_baseline")
+    share_c = F.coalesce("__bc", F.lit(0)) / F.col("n_current")
+    terms = (
+        bins.join(binned, [group, "__bin"], "left")
+        .join(F.broadcast(sizes.select(group, "n_baseline", "n_current")), group)
+        .withColumn("__sb", F.when(share_b == 0, F.lit(PSI_EMPTY_SHARE)).otherwise(share_b))
+        .withColumn("__sc", F.when(share_c == 0, F.lit(PSI_EMPTY_SHARE)).otherwise(share_c))
+        .withColumn("__term", (F.col("__sc") - F.col("__sb")) * F.log(F.col("__sc") / F.col("__sb")))
+    )
+    psi = terms.groupBy(group).agg(F.when(F.first("__k") + 1 < 3, F.lit(0.0)).otherwise(F.sum("__term")).alias("psi"))
+    enough = (F.col("n_baseline") >= min_rows) & (F.col("n_current") >= min_rows)
     t = F.col("__d") * F.sqrt(n * m / (n + m))
-    return out.select(
-        group,
-        F.col("n_baseline").cast("long").alias("n_baseline"),
-        F.col("n_current").cast("long").alias("n_current"),
-        F.when(enough, F.col("__d")).alias("ks_stat"),
-        F.when(enough, kolmogorov_pvalue(t)).alias("ks_pval"),
+    return (
+        sizes.select(group, "n_baseline", "n_current")
+        .join(psi, group, "left")
+        .join(ks, group, "left")
+        .select(
+            group,
+            F.col("n_baseline").cast("long").alias("n_baseline"),
+            F.col("n_current").cast("long").alias("n_current"),
+            F.coalesce("psi", F.lit(0.0)).alias("psi"),
+            F.when(enough, F.col("__d")).alias("ks_stat"),
+            F.when(enough, kolmogorov_pvalue(t)).alias("ks_pval"),
+        )
+    )
+
+
+def psi_by_group(baseline: DataFrame, current: DataFrame, group: str, value: str, **kwargs) -> DataFrame:
+    """Population stability index per group: (group, n_baseline, n_current, psi)."""
+    return stability_by_group(baseline, current, group, value, **kwargs).select(group, "n_baseline", "n_current", "psi")
+
+
+def ks_two_sample(baseline: DataFrame, current: DataFrame, group: str, value: str, min_rows: int = 5, **kwargs) -> DataFrame:
+    """Two-sample KS per group: (group, n_baseline, n_current, ks_stat, ks_pval)."""
+    return stability_by_group(baseline, current, group, value, min_rows, **kwargs).select(
+        group, "n_baseline", "n_current", "ks_stat", "ks_pval"
     )
 
 

@@ -225,9 +225,7 @@ def drift_report(baseline: DataFrame, current: DataFrame, features: list[str], m
                  **kwargs) -> DataFrame:
     """PSI and two-sample KS per feature with status and alert; sparse features are INSUFFICIENT_DATA."""
     b, c = _long(baseline, features), _long(current, features)
-    p = stats.psi_by_group(b, c, "feature", "value", **kwargs)
-    k = stats.ks_two_sample(b, c, "feature", "value", min_rows, **kwargs).select("feature", "ks_stat", "ks_pval")
-    j = p.join(k, "feature", "left")
+    j = stats.stability_by_group(b, c, "feature", "value", min_rows, **kwargs)
     enough = (F.col("n_baseline") >= min_rows) & (F.col("n_current") >= min_rows)
     out = j.select(
         "feature",
