@@ -23,12 +23,13 @@ from lendlake.plans.current import (
     latest_statement,
     latest_txn,
 )
+from lendlake.functions.columns import exact_ratio
 from lendlake.plans.features import (
-    application_features,
+    application_feature_columns,
     behavioral_features,
+    bureau_feature_columns,
     bureau_features,
-    cashflow_features,
-    income_deviation,
+    cashflow_feature_columns,
 )
 from lendlake.plans.targets import target_calendar_window, target_mob_window
 from lendlake.session import checkpointed
@@ -85,30 +86,38 @@ def _doubles(df: DataFrame, cols: list[str]) -> list:
 
 
 def bureau_block(bureau: DataFrame) -> DataFrame:
-    """Per-customer bureau features plus the pull's raw tradeline and delinquency counts."""
-    raw = latest_cibil_pull(bureau).select("customer_id", *_doubles(bureau, _BUREAU_RAW))
-    return bureau_features(bureau).join(raw, "customer_id", "left")
+    """Per-customer bureau features plus the pull's raw tradeline and delinquency counts (one pick)."""
+    return latest_cibil_pull(bureau).select("customer_id", *bureau_feature_columns(), *_doubles(bureau, _BUREAU_RAW))
 
 
 def statement_block(bank: DataFrame) -> DataFrame:
-    """Per-customer cash-flow features plus the statement's raw averages and counts."""
-    raw = latest_statement(bank).select(
+    """Per-customer cash-flow features plus the statement's raw averages and counts (one pick)."""
+    return latest_statement(bank).select(
         "customer_id",
+        *cashflow_feature_columns(),
         *_doubles(bank, _STATEMENT_RAW),
         F.coalesce(F.col("international_txn_flag").cast("int"), F.lit(0)).alias("international_txn_flag"),
     )
-    return cashflow_features(bank).join(raw, "customer_id", "left")
 
 
 def application_block(application: DataFrame, income: DataFrame) -> DataFrame:
-    """Per-customer application features plus raw application terms and income verification."""
-    app = latest_application(application).select("customer_id", *_doubles(application, _APPLICATION_RAW))
-    inc = income_deviation(income).select(
-        "customer_id",
-        F.col("income_deviation_pct"),
-        F.col("verified_income").cast("double").alias("verified_income"),
-    ).join(income.select("customer_id", F.col("itr_assessed_income").cast("double").alias("itr_assessed_income")), "customer_id")
-    return application_features(application, income).join(app, "customer_id", "left").join(inc, "customer_id", "left")
+    """Per-customer application features, raw application terms and income verification (one pick)."""
+    inc_declared, verified = F.col("__inc_declared"), F.col("verified_income")
+    deviation = F.when(inc_declared.isNull() | verified.isNull(), F.lit(None)).otherwise(
+        F.round(exact_ratio(inc_declared - verified, F.greatest(verified, F.lit(1))) * F.lit(100).cast("decimal(3,0)"), 2)
+    ).cast("double")
+    inc = (
+        income.select(
+            "customer_id", "mismatch_flag", "verified_income", "itr_assessed_income",
+            F.col("declared_income").alias("__inc_declared"),
+        )
+        .withColumn("income_deviation_pct", deviation)
+        .drop("__inc_declared")
+    )
+    joined = latest_application(application).join(inc, "customer_id", "left")
+    raw = (*_APPLICATION_RAW, "income_deviation_pct", "verified_income", "itr_assessed_income")
+    feats = application_feature_columns(joined, keep=raw)
+    return feats.select(*[c for c in feats.columns if c not in raw], *[F.col(c).cast("double").alias(c) for c in raw])
 
 
 def model_features(f: Feeds) -> DataFrame:

@@ -39,12 +39,10 @@ def _ratio_or(num, den, fallback) -> F.Column:
 
 # ---------------------------------------------------------------- bureau
 
-def bureau_features(bureau: DataFrame) -> DataFrame:
-    """Per-customer features from the latest CIBIL pull."""
-    b = latest_cibil_pull(bureau)
+def bureau_feature_columns() -> list:
+    """Feature expressions over one bureau pull row."""
     total = F.col("total_tradelines")
-    return b.select(
-        "customer_id",
+    return [
         F.col("bureau_score").cast("double").alias("bureau_score"),
         bureau_score_band_num(F.col("bureau_score")).alias("bureau_score_band_num"),
         F.col("credit_utilisation_pct").cast("double").alias("credit_utilisation_pct"),
@@ -59,7 +57,12 @@ def bureau_features(bureau: DataFrame) -> DataFrame:
         bool_flag("wilful_default_flag").alias("wilful_default_flag"),
         _ratio_or(F.col("unsecured_tradelines"), total, F.lit(0.0)).alias("unsecured_mix_ratio"),
         _ratio_or(F.col("recent_enquiries_6m"), total, F.col("recent_enquiries_6m")).alias("enquiry_per_tradeline"),
-    )
+    ]
+
+
+def bureau_features(bureau: DataFrame) -> DataFrame:
+    """Per-customer features from the latest CIBIL pull."""
+    return latest_cibil_pull(bureau).select("customer_id", *bureau_feature_columns())
 
 
 def bureau_features_view(bureau: DataFrame) -> DataFrame:
@@ -162,17 +165,15 @@ def behavioral_features_view(dpd_history: DataFrame, loan_master: DataFrame) ->
 
 # ---------------------------------------------------------------- cash flow
 
-def cashflow_features(bank: DataFrame) -> DataFrame:
-    """Per-customer cash-flow ratios and stress flags from the latest statement."""
-    s = latest_statement(bank)
+def cashflow_feature_columns() -> list:
+    """Feature expressions over one bank statement row."""
     credit = F.col("avg_monthly_credit")
 
     def ratio(num):
         return F.when(credit > 0, ratio_round(num, credit, 4)).otherwise(F.lit(0.0))
 
     bounces = F.col("emi_bounce_count") + F.col("inward_cheque_bounce_count") + F.col("outward_cheque_bounce_count")
-    return s.select(
-        "customer_id",
+    return [
         ratio(credit - F.col("avg_monthly_debit")).alias("net_cashflow_ratio"),
         ratio(F.col("avg_monthly_emi_outflow")).alias("emi_to_income_ratio"),
         ratio(F.col("avg_eod_balance")).alias("balance_to_income_ratio"),
@@ -181,7 +182,12 @@ def cashflow_features(bank: DataFrame) -> DataFrame:
         bool_flag("salary_flag").alias("salary_flag"),
         bool_flag("gaming_txn_flag").alias("gaming_txn_flag"),
         bool_flag("casino_txn_flag").alias("casino_txn_flag"),
-    )
+    ]
+
+
+def cashflow_features(bank: DataFrame) -> DataFrame:
+    """Per-customer cash-flow ratios and stress flags from the latest statement."""
+    return latest_statement(bank).select("customer_id", *cashflow_feature_columns())
 
 
 # ---------------------------------------------------------------- application
