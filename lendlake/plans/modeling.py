@@ -140,6 +140,11 @@ def auc_of(scored: DataFrame, pd_col: str = "pd") -> float | None:
 
 def train_pd_models(spark: SparkSession, table: DataFrame, folder: str, cv: bool = True) -> DataFrame:
     """Fit both models on the 80 % split, report test AUC / Gini / CV AUC, save every artefact."""
+    return fit_and_save(spark, table, folder, cv)[1]
+
+
+def fit_and_save(spark: SparkSession, table: DataFrame, folder: str, cv: bool = True) -> tuple[PipelineModel, DataFrame]:
+    """Train, evaluate and save both models; returns the in-memory boosted trees and the metrics."""
     features = feature_columns(table)
     table = checkpointed(align_features(table, features))
     split = checkpointed(prep.stratified_split(table, ID, LABEL, 0.2, SEED))
@@ -169,7 +174,7 @@ def train_pd_models(spark: SparkSession, table: DataFrame, folder: str, cv: bool
         rows, "model string, train_rows bigint, test_rows bigint, auc double, gini double, cv_auc double, gate_passed boolean"
     )
     save_record(metrics, folder, "metrics")
-    return metrics
+    return gbm, metrics
 
 
 def cross_validated_auc(train: DataFrame, features: list[str], k: int = CV_FOLDS) -> float | None:
@@ -249,22 +254,20 @@ def score_portfolio_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def model_save_load_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Fit, save, reload in a new session and score with both the in-memory and reloaded models."""
+    """Fit and save both models, scaler and feature list; reload in a new session and score with both.
+
+    Returns pd_before (in-memory boosted trees) and pd_after (reloaded) for every loan.
+    """
     table = checkpointed(build_model_dataset(Feeds(spark, feeds_dir)))
     folder = run_folder(spark, "model_save_load")
+    model, _ = fit_and_save(spark, table, folder, cv=False)
     features = feature_columns(table)
-    aligned = align_features(table, features)
-    split = prep.stratified_split(aligned, ID, LABEL, 0.2, SEED)
-    model = fit_gbt(split.where(F.col("split") == "train"), features)
-    model.write().overwrite().save(os.path.join(folder, "gbm"))
-    save_feature_list(spark, features, folder)
     before = score_with_gbm(model, features, table, [ID]).withColumnRenamed("pd", "pd_before")
-    fresh = spark.newSession()
-    reloaded, reloaded_features = load_gbm(fresh, folder)
+    reloaded, reloaded_features = load_gbm(spark.newSession(), folder)
     if reloaded_features != features:
         raise ValueError("reloaded feature list differs from the saved one")
-    after = score_with_gbm(reloaded, reloaded_features, table, [ID])
-    return before.join(after.withColumnRenamed("pd", "pd_after"), ID).select(ID, "pd_before", "pd_after")
+    after = score_with_gbm(reloaded, reloaded_features, table, [ID]).withColumnRenamed("pd", "pd_after")
+    return before.join(after, ID).select(ID, "pd_before", "pd_after")
 
 
 def validate_pd_model_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
