@@ -128,7 +128,7 @@ def bounce_rate_by_channel(loan_master: DataFrame, transactions: DataFrame) -> D
     ).orderBy(F.col("bounce_rate_pct").desc(), "sourcing_channel")
 
 
-APPROX_DISTINCT_RSD = 0.002
+APPROX_DISTINCT_RSD = 0.01
 
 
 def approx_bounce_rate_by_channel(loan_master: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -136,7 +136,8 @@ def approx_bounce_rate_by_channel(loan_master: DataFrame, transactions: DataFram
 
     Skips the per-loan regrouping of the exact report: de-duplicated transactions join the current
     loans directly (broadcast when AQE measures the loan side small, skew-split otherwise) and the
-    channel aggregate carries a HyperLogLog++ sketch of loan ids (relative error 0.2 %).
+    channel aggregate carries a HyperLogLog++ sketch of loan ids (relative error 1 %, 2^14 registers;
+    finer sketches multiply the aggregation buffer and cost more than they save).
     """
     txns = transactions.select("txn_id", "loan_id", "bounce_flag").dropDuplicates(["txn_id"])
     loans = current_loans(loan_master).select("loan_id", norm_text("sourcing_channel").alias("sourcing_channel"))
