@@ -196,3 +196,31 @@ def test_runner_skips_steps_without_inputs(spark, odd):
     assert [log[s]["status"] for s in (3, 4, 5)] == ["SKIPPED", "SKIPPED", "SKIPPED"]
     assert runner.parse_steps("only 4") == [4] and runner.parse_steps("from 2") == [2, 3, 4, 5]
     assert runner.parse_steps(None) == [1, 2, 3, 4, 5]
+
+
+def test_feature_view_stack_lists_every_view_and_report(spark, sf001):
+    from lendlake.plans import views
+
+    rows = {r["object_name"]: r for r in views.feature_view_stack_job(spark, sf001).collect()}
+    assert set(rows) == {n for n, _ in views.VIEW_LAYERS} | {n for n, _ in views.REPORTS}
+    assert rows["v_current_loans"]["rows"] == current.current_loans(Feeds(spark, sf001).loan_master).count()
+
+
+def test_model_dependent_jobs_follow_their_laws(spark):
+    from lendlake.plans import modeling, monitoring
+    from lendlake.streaming.applications import run_application_scoring
+
+    feeds = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    importance = modeling.feature_importance_job(spark, feeds).collect()
+    total = sum(r["importance"] for r in importance)
+    assert all(r["importance"] >= 0 for r in importance) and (math.isclose(total, 1.0) or total == 0)
+    assert sorted(r["rank"] for r in importance) == list(range(1, len(importance) + 1))
+
+    report = monitoring.monthly_monitoring_report_job(spark, feeds).first()
+    assert report["score_psi"] == 0.0 and report["action_required"] == "NO_ACTION"
+    assert report["baseline_rows"] == report["current_rows"] and len(report["top_drifting"]) <= 10
+
+    counts = run_application_scoring(spark, feeds, out_dir=tempfile.mkdtemp(prefix="apps-")).collect()
+    apps = Feeds(spark, feeds).application_form.where(F.col("application_date").isNotNull())
+    assert sum(r["applications"] for r in counts) == apps.select("application_id").distinct().count()
+    assert {r["band"] for r in counts} <= {"A1", "A2", "B1", "B2", "C", "D"}
