@@ -54,13 +54,20 @@ def test_approx_feature_quantiles_rank_error(spark, sf001):
         assert lo - max(1, 0.001 * n) - 1 <= p * n <= hi + max(1, 0.001 * n)
 
 
-def test_impute_winsorise_bureau_laws(spark, odd):
-    out = dataset.impute_winsorise_bureau_job(spark, odd).toPandas()
-    raw = validation.Feeds(spark, odd)
-    assert len(out) == validation.latest_cibil_pull(raw.bureau_cibil).count()
+def test_impute_winsorise_bureau_matches_pandas(spark, odd):
+    from lendlake.plans import features
+
+    out = dataset.impute_winsorise_bureau_job(spark, odd).toPandas().sort_values("customer_id").reset_index(drop=True)
+    raw = features.bureau_features_job(spark, odd).toPandas().sort_values("customer_id").reset_index(drop=True)
+    assert list(out.customer_id) == list(raw.customer_id)
     assert out.drop(columns=["customer_id"]).isna().sum().sum() == 0
-    for c in ("credit_utilisation_pct", "total_outstanding", "recent_enquiries_6m"):
-        assert out[c].min() >= np.percentile(out[c], 0) and out[c].max() <= np.percentile(out[c], 100)
+    for c in out.columns.drop("customer_id"):
+        x = raw[c].astype(float)
+        x = x.fillna(x.median())
+        if c in ("credit_utilisation_pct", "total_outstanding", "recent_enquiries_6m"):
+            lo, hi = np.percentile(x, [1, 99])
+            x = x.clip(lo, hi)
+        assert np.allclose(out[c].values, x.values, rtol=1e-12, atol=1e-9), c
 
 
 def test_income_histogram_counts_every_income(spark, odd):
