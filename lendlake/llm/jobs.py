@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, pieces, quality
+from . import jaccard, metric_tree, mixing, pieces, quality, secret_scan, toxicity
 from .common import sha256, table
 
 
@@ -39,3 +39,36 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality.apply_policy(rows, quality.CORPUS_POLICY).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.fails(quality.BASE_POLICY).alias("base_failed"), "kept", "failed", "policy")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts per pattern, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    ratio = secret_scan.train(secret_scan.ordinary_identifiers(docs), secret_scan.random_strings())
+    found = secret_scan.scan(docs, ratio).drop("text")
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda x: x["kind"] != "random")
+    return found.select(
+        "doc_id", *map(number, secret_scan.KINDS[:3]), sha256(secret_scan.joined(base)).alias("base_sha256"),
+        secret_scan.joined(F.col("spans")).alias("spans"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out & F.col("label").isNotNull())
+    model = toxicity.fit(docs.join(labels, "doc_id"))
+    scored = toxicity.score(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    vectors = metric_tree.scaled(table(spark, folder, "embeddings"))
+    return metric_tree.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def link_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose five-word shingles are at least 75 percent alike."""
+    return jaccard.similar_documents(table(spark, folder, "documents"))
