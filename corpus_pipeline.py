@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendlake.llm import mixing, pieces, quality
+from lendlake.llm import jaccard, mixing, pieces, quality, secret_scan
 from lendlake.llm.common import table
 from lendlake.session import run_folder
 
@@ -22,6 +23,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return rows.where(~quality.fails(quality.CORPUS_POLICY)).select("row.*")
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of documents that link by similar shingles, keep the one with the smallest id."""
+    linked = jaccard.similar_documents(docs)
+    return docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put a mark in place of every secret; the rest of each text stays."""
+    ratio = secret_scan.train(secret_scan.ordinary_identifiers(docs), secret_scan.random_strings())
+    found = secret_scan.scan(docs, ratio, "secret_spans")
+    return found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secret_spans"))).select(docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources come near their target weights."""
     return mixing.mixed_documents(docs)
@@ -34,6 +48,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good),
+    ("near duplicates", keep_one_of_each),
+    ("secrets", hide_secrets),
     ("source mix", mix_sources),
     ("piece ids", encode),
 ]

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jaccard, metric_tree, mixing, pieces, quality, secret_scan, toxicity
+from . import jaccard, metric_tree, mixing, page_text, pieces, quality, repeats, secret_scan, toxicity
 from .common import sha256, table
 
 
@@ -72,3 +72,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose five-word shingles are at least 75 percent alike."""
     return jaccard.similar_documents(table(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that stand elsewhere too."""
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return repeats.without_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return page_text.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
