@@ -95,7 +95,9 @@ def ledger(docs: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measured(docs, columns).withColumn("failed", failed.cast("long"))
+    # The condition always holds.  As it isn't deterministic, a filter on the bits stays behind this
+    # step; pushed in front of it, the filter would hold every measurement's expression many times.
+    return measured(docs, columns).withColumn("failed", F.when(F.spark_partition_id() >= 0, failed.cast("long")))
 
 
 def fails(policy: Policy) -> Column:
