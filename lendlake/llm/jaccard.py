@@ -1,10 +1,10 @@
 """Documents linked by the Jaccard similarity of their word shingles, through a token-group matrix.
 
 Texts with equal shingle sets are one node.  If two sets are similar enough, their prefixes in one
-fixed order of all shingles (frequent ones last) share a shingle, so only nodes that share a prefix
-shingle can link.  Such nodes are partitioned into groups of similar ones, found by equal minimum
+fixed order of all shingles (frequent ones last) share several shingles; ``shared_at_least`` says how
+many, so a common line doesn't make two texts candidates.  Such nodes are partitioned into groups of similar ones, found by equal minimum
 hashes and checked.  The matrix keeps for every group the union of its shingles and its smallest
-set.  Two groups meet where they share a prefix shingle; the overlap of their unions bounds the
+set.  Two groups meet where they share enough prefix shingles; the overlap of their unions bounds the
 overlap of any two members, and only pairs of groups that pass this bound are opened and compared
 set by set.  All members of a component need one path, not all pairs: a comparison starts from one
 set, and whatever has linked to it is not compared again with those that linked before.
@@ -20,11 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lendlake.session import checkpointed
 
+from .common import likely_in
 from .components import components
 
 SHINGLE_WORDS = 5
@@ -34,6 +36,8 @@ PERCENT = 75
 SAMPLE_DOCUMENTS, OFTEN = 4000, 8
 #: Minimum hashes that propose groups, and the most nodes of one proposal that meet in a task.
 KEYS, GROUP_ROWS = 2, 2048
+#: One shingle in so many lengthens the prefix, and as many must be shared for a link.
+MORE = 32
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -105,15 +109,23 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix(found: np.ndarray, often: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The shingles, rare ones first, of which a similar set must share one."""
+    """The first shingles, rare ones first.
+
+    Of two sets that overlap in o shingles, the first (size - o + k) of each have k in common."""
     n = len(found)
-    length = n + (-PERCENT * n // 100) + 1 if n else 0
+    length = n + (-PERCENT * n // 100) + 1 + n // MORE
     if n and len(often):
         at = np.minimum(np.searchsorted(often, found), len(often) - 1)
         found = found[np.lexsort((found, np.where(often[at] == found, counts[at], 0)))]
     return found[:length]
 
 
+def shared_at_least(size: Column) -> Column:
+    """Prefix shingles that a set of this size shares with any set it links to, as the smaller one
+    has at least ``PERCENT`` of its size."""
+    return 1 + F.floor(F.ceil(size * PERCENT / 100) / MORE)
+
+
 def linked(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the number of the first set of its component, by links among ``sets``."""
     sizes = np.array([len(x) for x in sets])
@@ -185,16 +197,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 pa.ListArray.from_arrays(pa.array(key_ends), signed(np.array(keys, np.uint64).reshape(-1))), tokens]
 
     described = checkpointed(with_sets(docs, describe, "doc_id long, n long, node long, keys array<long>, tokens array<long>"))
-    # Nodes that share a prefix shingle with another node.
+    # Nodes that share enough prefix shingles with others.
     nodes = described.where("n > 0")
-    posted = nodes.select("node", F.explode("tokens").alias("token")).distinct()
-    others = posted.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("token")
-    posted = checkpointed(posted.join(others, "token"))
-    one = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "keys")).alias("x")).join(posted.select("node").distinct(), "node")
-    one = checkpointed(one.select("node", "x.*"))
-    texts = docs.select("doc_id", "text").join(one.select("doc_id").distinct(), "doc_id", "left_semi")
+    token = W.partitionBy("token")
+    posted = nodes.select("node", F.explode("tokens").alias("token")).withColumns({"low": F.min("node").over(token), "high": F.max("node").over(token)})
+    posted = checkpointed(posted.where("low < high").select("node", "token").distinct())
+    each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "n", "keys")).alias("x")).select("node", "x.*")
+    counts = posted.groupBy("node").agg(F.count("*").alias("shared"))
+    one = checkpointed(each.join(counts, "node").where(F.col("shared") >= shared_at_least(F.col("n"))).drop("shared"))
+    ids = one.select("doc_id")
+    texts = likely_in(docs.select("doc_id", "text"), ids, "doc_id").join(ids, "doc_id", "left_semi")
     sets = checkpointed(with_sets(texts, lambda _, sets: [
-        signed(np.array([node_of(x) for x in sets], np.uint64)), pa.array([x.tobytes() for x in sets], pa.binary())], "node long, shingles binary").dropDuplicates(["node"]))
+        signed(np.array([node_of(x) for x in sets], np.uint64)), pa.array([x.tobytes() for x in sets], pa.binary())], "node long, shingles binary"))
     # Groups of similar nodes.
     keyed = one.select("node", F.posexplode("keys").alias("k", "key"))
     sized = keyed.groupBy("k", "key").count().where(F.col("count") > 1)
@@ -202,11 +216,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     blocks = keyed.join(sized, ["k", "key"]).select("k", "key", part, "node").join(sets, "node")
     inside = checkpointed(blocks.groupBy("k", "key", "part").applyInArrow(links, "a long, b long"))
     first = inside.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
-    grouped = checkpointed(one.select("node").join(first, "node", "left").select("node", F.coalesce("group", "node").alias("group")))
-    # Pairs of groups that share a prefix shingle, bounded by their unions, then opened.
-    index = posted.join(grouped, "node").select("token", "group").distinct()
-    left, right = index.select("token", F.col("group").alias("left")), index.select("token", F.col("group").alias("right"))
-    pairs = left.join(right, "token").where("left < right").select("left", "right").distinct()
+    grouped = checkpointed(one.join(first, "node", "left").select("node", F.coalesce("group", "node").alias("group"), shared_at_least(F.col("n")).alias("needed")))
+    # Pairs of groups that share enough prefix shingles, bounded by their unions, then opened.
+    index = posted.join(grouped, "node").groupBy("token", "group").agg(F.min("needed").alias("needed"))
+    left, right = (index.select("token", F.col("group").alias(side), F.col("needed").alias(f"{side}_needed")) for side in ("left", "right"))
+    pairs = left.join(right, "token").where("left < right").groupBy("left", "right").agg(F.count("*").alias("shared"), F.min(F.least("left_needed", "right_needed")).alias("needed"))
+    pairs = pairs.where("shared >= needed").select("left", "right")
     members = grouped.join(sets, "node")
     matrix = checkpointed(members.groupBy("group").applyInArrow(unions, "group long, tokens binary, least long"))
     for side in ("left", "right"):
