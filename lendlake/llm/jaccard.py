@@ -37,7 +37,7 @@ SAMPLE_DOCUMENTS, OFTEN = 4000, 8
 #: Minimum hashes that propose groups, and the most nodes of one proposal that meet in a task.
 KEYS, GROUP_ROWS = 2, 2048
 #: One shingle in so many lengthens the prefix, and as many must be shared for a link.
-MORE = 32
+MORE = 12
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -182,6 +182,19 @@ def qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["left", "right"]).filter(pa.array([a >= b for a, b in zip(common, need, strict=True)], pa.bool_()))
 
 
+def opened(pairs: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the members of those pairs of groups whose unions overlap enough."""
+    pairs = checkpointed(pairs)
+    active = pairs.select(F.explode(F.array("left", "right")).alias("group")).distinct()
+    members = grouped.join(active, "group").select("node", "group").join(sets, "node")
+    matrix = checkpointed(members.groupBy("group").applyInArrow(unions, "group long, tokens binary, least long"))
+    for side in ("left", "right"):
+        pairs = pairs.join(matrix.select(F.col("group").alias(side), F.col("tokens").alias(f"{side}_tokens"), F.col("least").alias(f"{side}_least")), side)
+    close = checkpointed(pairs.mapInArrow(qualifying, "left long, right long"))
+    sides = close.select("left", "right", F.explode(F.array("left", "right")).alias("group"))
+    return sides.join(members, "group").groupBy("left", "right").applyInArrow(links, "a long, b long")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Per document doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id it links to."""
     often, counts = frequent_shingles(docs)
@@ -206,7 +219,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     counts = posted.groupBy("node").agg(F.count("*").alias("shared"))
     one = checkpointed(each.join(counts, "node").where(F.col("shared") >= shared_at_least(F.col("n"))).drop("shared"))
     ids = one.select("doc_id")
-    texts = likely_in(docs.select("doc_id", "text"), ids, "doc_id").join(ids, "doc_id", "left_semi")
+    texts = likely_in(docs.select("doc_id", "text"), ids, "doc_id").join(ids, "doc_id")
     sets = checkpointed(with_sets(texts, lambda _, sets: [
         signed(np.array([node_of(x) for x in sets], np.uint64)), pa.array([x.tobytes() for x in sets], pa.binary())], "node long, shingles binary"))
     # Groups of similar nodes.
@@ -216,21 +229,26 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     blocks = keyed.join(sized, ["k", "key"]).select("k", "key", part, "node").join(sets, "node")
     inside = checkpointed(blocks.groupBy("k", "key", "part").applyInArrow(links, "a long, b long"))
     first = inside.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
-    grouped = checkpointed(one.join(first, "node", "left").select("node", F.coalesce("group", "node").alias("group"), shared_at_least(F.col("n")).alias("needed")))
+    found = components(inside)
+    grouped = checkpointed(one.join(first, "node", "left").join(found, "node", "left").select(
+        "node", F.coalesce("group", "node").alias("group"), F.coalesce("root", "node").alias("root"), shared_at_least(F.col("n")).alias("needed")))
     # Pairs of groups that share enough prefix shingles, bounded by their unions, then opened.
-    index = posted.join(grouped, "node").groupBy("token", "group").agg(F.min("needed").alias("needed"))
-    left, right = (index.select("token", F.col("group").alias(side), F.col("needed").alias(f"{side}_needed")) for side in ("left", "right"))
-    pairs = left.join(right, "token").where("left < right").groupBy("left", "right").agg(F.count("*").alias("shared"), F.min(F.least("left_needed", "right_needed")).alias("needed"))
-    pairs = pairs.where("shared >= needed").select("left", "right")
-    members = grouped.join(sets, "node")
-    matrix = checkpointed(members.groupBy("group").applyInArrow(unions, "group long, tokens binary, least long"))
+    # Groups that a chain of links already connects need no comparison.
+    index = posted.join(grouped, "node").groupBy("token", "group", "root").agg(F.min("needed").alias("needed"))
+    left, right = (index.select("token", F.col("group").alias(side), F.col("root").alias(f"{side}_root"), F.col("needed").alias(f"{side}_needed")) for side in ("left", "right"))
+    pairs = left.join(right, "token").where("left < right and left_root <> right_root").groupBy("left", "right", "left_root", "right_root").agg(F.count("*").alias("shared"), F.min(F.least("left_needed", "right_needed")).alias("needed"))
+    pairs = checkpointed(pairs.where("shared >= needed"))
+    # One pair of groups is opened for any two components; most then link and settle the others.
+    ends = F.least("left_root", "right_root").alias("low"), F.greatest("left_root", "right_root").alias("high")
+    best = checkpointed(pairs.groupBy(*ends).agg(F.max(F.struct("shared", "left", "right")).alias("x")).select("x.left", "x.right"))
+    edges = checkpointed(inside.union(opened(best, grouped, sets)))
+    roots, rest = components(edges), pairs.select("left", "right").join(best, ["left", "right"], "left_anti")
     for side in ("left", "right"):
-        pairs = pairs.join(matrix.select(F.col("group").alias(side), F.col("tokens").alias(f"{side}_tokens"), F.col("least").alias(f"{side}_least")), side)
-    opened = checkpointed(pairs.mapInArrow(qualifying, "left long, right long"))
-    sides = opened.select("left", "right", F.explode(F.array("left", "right")).alias("group"))
-    between = sides.join(members, "group").groupBy("left", "right").applyInArrow(links, "a long, b long")
+        root = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+        rest = rest.join(root, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
+    edges = edges.union(opened(rest.where("left_root <> right_root").select("left", "right"), grouped, sets))
     # Components over all links, told by their smallest document.
-    roots = components(inside.union(between))
+    roots = components(edges)
     named = described.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "root", "left").select(

@@ -189,7 +189,7 @@ def sort_runs(rows: pa.Table) -> pa.Table:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, start and end (exclusive) of stretches of repeated bytes; they may overlap."""
     by_seed, by_text = W.partitionBy("seed"), W.partitionBy("seed", "whole")
-    filed = all_runs(docs).withColumns({"copies": F.count("*").over(by_text), "first": F.row_number().over(by_text.orderBy("doc_id", "start")) == 1})
+    filed = all_runs(docs).repartition("seed").withColumns({"copies": F.count("*").over(by_text), "first": F.row_number().over(by_text.orderBy("doc_id", "start")) == 1})
     filed = filed.withColumn("mixed", (F.min("whole").over(by_seed) < F.max("whole").over(by_seed)) & (F.min("copies").over(by_seed) == 1) | F.max("again").over(by_seed))
     filed = filed.where("copies > 1 or mixed")
     # Every run of a mixed seed is sorted once, in the place where it first stands.
