@@ -48,12 +48,13 @@ class Node:
                 nearest[distance < best] = i
                 best = np.minimum(best, distance)
                 far = int(best.argmax())
-            groups = [rows[nearest == i] for i in range(FAN)]
-            self.children = [Node(points, group, self.center) for group in groups if len(group)]
-            self.ups = np.array([x.up for x in self.children])
-            self.radii = np.array([x.radius for x in self.children])
-        if len(self.children) < 2:
-            self.children, self.rows, self.row_ups = [], rows, away
+            groups = [group for i in range(FAN) if len(group := rows[nearest == i])]
+            if len(groups) > 1:  # equal vectors stay in one leaf, however many
+                self.children = [Node(points, group, self.center) for group in groups]
+                self.ups = np.array([x.up for x in self.children])
+                self.radii = np.array([x.radius for x in self.children])
+        if not self.children:
+            self.rows, self.row_ups = rows, away
 
 
 class Tree:

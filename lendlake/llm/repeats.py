@@ -180,7 +180,7 @@ def sort_runs(rows: pa.Table) -> pa.Table:
     hit = repeated(b"".join(texts), begins[run] + inside)
     run, inside = run[hit], inside[hit]
     one, first = np.unique(run, return_index=True)
-    last = np.append(first[1:], len(run)) - 1
+    last = np.append(first[1:], len(run))[: len(one)] - 1
     start = rows.column("start").to_numpy()[one]
     made = pa.table([rows.column("doc_id").take(pa.array(one)), pa.array((start + inside[first]).astype(np.int32)), pa.array((start + inside[last] + LENGTH).astype(np.int32))], ["doc_id", "start", "end"])
     return made.filter(rows.column("single").take(pa.array(one)))
