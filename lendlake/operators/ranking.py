@@ -4,33 +4,22 @@ A global ``Window.orderBy`` without ``partitionBy`` moves every row into one tas
 here (ROC curves, AUC, KS, deciles, exact percentiles, stratified splits) instead uses a two-phase
 prefix sum over a unique sort key:
 
-1. rows are cut into range buckets on boundaries taken from a small seeded sample of the key (the
-   boundaries become literals of a codegen'd binary-search expression, so a bucket is a pure
-   function of the row and recomputes identically after an executor loss);
-2. per-bucket totals (one row per bucket, a bounded table) are prefix-summed and broadcast back;
-3. a window partitioned by bucket adds the local running sums.
-
-Results are exact whatever the boundaries are; the sample only balances the buckets.  When the row
-count fits one bucket (``rows_per_bucket``, checked with a count) the single-bucket plan is used.
-The keyed input is checkpointed first, so the count, the sample and the ranking pass read saved
-rows and the upstream plan runs once.
+1. Spark's range partitioning cuts the rows into as many partitions as the session shuffles to;
+2. per-partition totals (one row per partition) are prefix-summed and broadcast back;
+3. a window inside each partition adds the local running sums.
+
+The plan is the same for every size, and results don't depend on where the ranges are cut.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.session import checkpointed
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 512
-SAMPLE_PER_BUCKET = 40
-
-
 def _sort_keys(df: DataFrame, order: Sequence[tuple[str, bool]]) -> tuple[DataFrame, list[str]]:
     """Add ascending-normalised key columns (descending numeric keys are negated)."""
     names = []
@@ -42,49 +31,13 @@ def _sort_keys(df: DataFrame, order: Sequence[tuple[str, bool]]) -> tuple[DataFr
     return df, names
 
 
-def _ge(keys: list[Column], bound: tuple) -> Column:
-    """Lexicographic ``keys >= bound``."""
-    expr = keys[-1] >= F.lit(bound[-1])
-    for c, v in reversed(list(zip(keys[:-1], bound[:-1]))):
-        expr = (c > F.lit(v)) | ((c == F.lit(v)) & expr)
-    return expr
-
-
-def _bucket_expr(keys: list[Column], bounds: list[tuple]) -> Column:
-    """Number of boundaries <= key, as a balanced tree of comparisons."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_ge(keys, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def _boundaries(keyed: DataFrame, keys: list[str], n: int, buckets: int, seed: int) -> list[tuple]:
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-    sample = sorted(tuple(r) for r in keyed.select(*keys).sample(False, fraction, seed).collect())
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        b = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
 def running_totals(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
     sums: Sequence[str] = (),
     *,
     position: str = "position",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 42,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``position`` (0-based rank under ``order``) and ``cum_<s>`` (inclusive running sum of s).
 
@@ -92,15 +45,9 @@ def running_totals(
     keys must be numeric.
     """
     keyed, keys = _sort_keys(df, order)
-    keyed = checkpointed(keyed)
-    n = keyed.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / max(rows_per_bucket, 1))))
-    if buckets > 1:
-        bounds = _boundaries(keyed, keys, n, buckets, seed)
-        bucket = _bucket_expr([F.col(k) for k in keys], bounds) if bounds else F.lit(0)
-    else:
-        bucket = F.lit(0)
-    keyed = keyed.withColumn("__bucket", bucket.cast("int"))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The checkpoint fixes which partition a row is in, so a lost executor can't move it.
+    keyed = checkpointed(keyed.repartitionByRange(buckets, *keys).withColumn("__bucket", F.spark_partition_id()))
 
     w_rank = Window.partitionBy("__bucket").orderBy(*keys)
     w_cum = w_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -108,25 +55,19 @@ def running_totals(
     for s in sums:
         local = local.withColumn(f"__local_{s}", F.sum(s).over(w_cum))
 
-    if buckets == 1:
-        out = local.withColumn(position, F.col("__local_pos").cast("long"))
-        for s in sums:
-            out = out.withColumn(f"cum_{s}", F.col(f"__local_{s}"))
-    else:
-        totals = keyed.groupBy("__bucket").agg(
-            F.count(F.lit(1)).alias("__bn"), *[F.sum(s).alias(f"__bt_{s}") for s in sums]
-        )
-        prior = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            "__bucket",
-            F.coalesce(F.sum("__bn").over(prior), F.lit(0)).alias("__off_n"),
-            *[F.coalesce(F.sum(f"__bt_{s}").over(prior), F.lit(0)).alias(f"__off_{s}") for s in sums],
-        )
-        # offsets has one row per bucket (at most max_buckets rows)
-        out = local.join(F.broadcast(offsets), "__bucket")
-        out = out.withColumn(position, (F.col("__off_n") + F.col("__local_pos")).cast("long"))
-        for s in sums:
-            out = out.withColumn(f"cum_{s}", F.col(f"__off_{s}") + F.col(f"__local_{s}"))
+    totals = keyed.groupBy("__bucket").agg(
+        F.count(F.lit(1)).alias("__bn"), *[F.sum(s).alias(f"__bt_{s}") for s in sums]
+    )
+    prior = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = totals.select(
+        "__bucket",
+        F.coalesce(F.sum("__bn").over(prior), F.lit(0)).alias("__off_n"),
+        *[F.coalesce(F.sum(f"__bt_{s}").over(prior), F.lit(0)).alias(f"__off_{s}") for s in sums],
+    )
+    out = local.join(F.broadcast(offsets), "__bucket")
+    out = out.withColumn(position, (F.col("__off_n") + F.col("__local_pos")).cast("long"))
+    for s in sums:
+        out = out.withColumn(f"cum_{s}", F.col(f"__off_{s}") + F.col(f"__local_{s}"))
     internal = set(keys) | {"__bucket", "__local_pos", "__bn", "__off_n"}
     internal |= {f"__local_{s}" for s in sums} | {f"__bt_{s}" for s in sums} | {f"__off_{s}" for s in sums}
     return out.drop(*[c for c in out.columns if c in internal])

@@ -274,7 +274,7 @@ def stability_by_group(
     )
     n, m = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
 
-    ks = r.groupBy(group).agg(F.max(F.abs(F.col("__cb") / n - F.col("__cc") / m)).alias("__d"))
+    ks = r.groupBy(group).agg(F.max(F.abs(F.try_divide("__cb", n) - F.try_divide("__cc", m))).alias("__d"))
 
     before, upto = F.col("__cb") - F.col("nb"), F.col("__cb")
     hits = (
@@ -313,8 +313,8 @@ def stability_by_group(
         .agg(F.sum("nb").alias("__bb"), F.sum("nc").alias("__bc"))
     )
     bins = edges.select(group, F.explode(F.sequence(F.lit(0), F.greatest(k - 1, F.lit(0)))).alias("__bin"), k.alias("__k"))
-    share_b = F.coalesce("__bb", F.lit(0)) / F.col("n_baseline")
-    share_c = F.coalesce("__bc", F.lit(0)) / F.col("n_current")
+    share_b = F.try_divide(F.coalesce("__bb", F.lit(0)), F.col("n_baseline"))
+    share_c = F.try_divide(F.coalesce("__bc", F.lit(0)), F.col("n_current"))
     terms = (
         bins.join(binned, [group, "__bin"], "left")
         .join(F.broadcast(sizes.select(group, "n_baseline", "n_current")), group)
@@ -324,9 +324,12 @@ def stability_by_group(
     )
     psi = terms.groupBy(group).agg(F.when(F.first("__k") + 1 < 3, F.lit(0.0)).otherwise(F.sum("__term")).alias("psi"))
     enough = (F.col("n_baseline") >= min_rows) & (F.col("n_current") >= min_rows)
-    t = F.col("__d") * F.sqrt(n * m / (n + m))
+    t = F.col("__d") * F.sqrt(F.try_divide(n * m, n + m))
+    # A group without a value on either side has no ranked row, but still a result.
+    groups = baseline.select(group).union(current.select(group)).distinct()
     return (
-        sizes.select(group, "n_baseline", "n_current")
+        groups.join(sizes.select(group, "n_baseline", "n_current"), group, "left")
+        .fillna(0, ["n_baseline", "n_current"])
         .join(psi, group, "left")
         .join(ks, group, "left")
         .select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import norm_text
+from lendlake.functions.columns import bureau_score_band_text, exact_ratio, norm_text
 from lendlake.operators import prep
 from lendlake.plans.current import (
     current_customers,
@@ -23,7 +23,6 @@ from lendlake.plans.current import (
     latest_statement,
     latest_txn,
 )
-from lendlake.functions.columns import exact_ratio
 from lendlake.plans.features import (
     application_feature_columns,
     behavioral_features,
@@ -31,7 +30,7 @@ from lendlake.plans.features import (
     bureau_features,
     cashflow_feature_columns,
 )
-from lendlake.plans.targets import target_calendar_window, target_mob_window
+from lendlake.plans.targets import OBSERVATION_MONTHS, target_calendar_window, target_mob_window
 from lendlake.session import checkpointed
 from lendlake.sources.catalog import Feeds
 
@@ -81,13 +80,17 @@ _APPLICATION_RAW = [
 ]
 
 
+_APPLICATION_TEXT = ("employment_type", "company_category", "loan_purpose")
+
+
 def _doubles(df: DataFrame, cols: list[str]) -> list:
     return [F.col(c).cast("double").alias(c) for c in cols]
 
 
 def bureau_block(bureau: DataFrame) -> DataFrame:
     """Per-customer bureau features plus the pull's raw tradeline and delinquency counts (one pick)."""
-    return latest_cibil_pull(bureau).select("customer_id", *bureau_feature_columns(), *_doubles(bureau, _BUREAU_RAW))
+    band = bureau_score_band_text(F.col("bureau_score")).alias("bureau_score_band_text")
+    return latest_cibil_pull(bureau).select("customer_id", *bureau_feature_columns(), *_doubles(bureau, _BUREAU_RAW), band)
 
 
 def statement_block(bank: DataFrame) -> DataFrame:
@@ -116,12 +119,15 @@ def application_block(application: DataFrame, income: DataFrame) -> DataFrame:
     )
     joined = latest_application(application).join(inc, "customer_id", "left")
     raw = (*_APPLICATION_RAW, "income_deviation_pct", "verified_income", "itr_assessed_income")
-    feats = application_feature_columns(joined, keep=raw)
-    return feats.select(*[c for c in feats.columns if c not in raw], *[F.col(c).cast("double").alias(c) for c in raw])
+    feats = application_feature_columns(joined, keep=(*raw, *_APPLICATION_TEXT))
+    own = [c for c in feats.columns if c not in (*raw, *_APPLICATION_TEXT)]
+    return feats.select(*own, *_doubles(feats, raw), *[norm_text(c).alias(c) for c in _APPLICATION_TEXT])
+
 
+def model_features(f: Feeds, last_month_on_book: int | None = None) -> DataFrame:
+    """One wide row per current loan: loan terms and its behavioural, bureau, cash-flow and application blocks.
 
-def model_features(f: Feeds) -> DataFrame:
-    """One wide row per current loan: loan terms and its behavioural, bureau, cash-flow and application blocks."""
+    With ``last_month_on_book``, behaviour counts only up to that month of a loan's life."""
     loans = current_loans(f.loan_master).select(
         "loan_id",
         "customer_id",
@@ -130,7 +136,8 @@ def model_features(f: Feeds) -> DataFrame:
         "disbursement_date",
         *_doubles(f.loan_master, ["sanction_amount", "interest_rate", "tenure_months"]),
     )
-    behaviour = behavioral_features(f.dpd_history)
+    history = f.dpd_history if last_month_on_book is None else f.dpd_history.where(F.col("mob") <= last_month_on_book)
+    behaviour = behavioral_features(history)
     behaviour = behaviour.select(
         "loan_id",
         *[F.col(c).cast("double").alias(c) for c in behaviour.columns if c != "loan_id"],
@@ -144,9 +151,11 @@ def model_features(f: Feeds) -> DataFrame:
 
 
 def labelled_master(f: Feeds) -> DataFrame:
-    """The master feature join restricted to loans with a months-on-book label (before imputation)."""
+    """The master feature join restricted to loans with a months-on-book label (before imputation).
+
+    The label is read from the months after ``OBSERVATION_MONTHS``, so the features end there."""
     labels = target_mob_window(f.dpd_history, f.settlement_cases, f.write_off_data)
-    return model_features(f).join(labels, "loan_id")
+    return model_features(f, OBSERVATION_MONTHS).join(labels, "loan_id")
 
 
 def modelling_dataset(f: Feeds) -> DataFrame:

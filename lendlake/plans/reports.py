@@ -128,7 +128,7 @@ def bounce_rate_by_channel(loan_master: DataFrame, transactions: DataFrame) -> D
     ).orderBy(F.col("bounce_rate_pct").desc(), "sourcing_channel")
 
 
-APPROX_DISTINCT_RSD = 0.01
+SKETCH_LOG2_BUCKETS = 14
 
 
 def approx_bounce_rate_by_channel(loan_master: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -136,13 +136,12 @@ def approx_bounce_rate_by_channel(loan_master: DataFrame, transactions: DataFram
 
     Skips the per-loan regrouping of the exact report: de-duplicated transactions join the current
     loans directly (broadcast when AQE measures the loan side small, skew-split otherwise) and the
-    channel aggregate carries a HyperLogLog++ sketch of loan ids (relative error 1 %, 2^14 registers;
-    finer sketches multiply the aggregation buffer and cost more than they save).
+    channel aggregate carries a HyperLogLog sketch of loan ids with 2^14 buckets, which counts small channels exactly.
     """
     txns = transactions.select("txn_id", "loan_id", "bounce_flag").dropDuplicates(["txn_id"])
     loans = current_loans(loan_master).select("loan_id", norm_text("sourcing_channel").alias("sourcing_channel"))
     g = txns.join(loans, "loan_id").groupBy("sourcing_channel").agg(
-        F.approx_count_distinct("loan_id", APPROX_DISTINCT_RSD).alias("loans_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("loan_id", F.lit(SKETCH_LOG2_BUCKETS))).alias("loans_approx"),
         F.count(F.when(F.col("bounce_flag"), 1)).alias("total_bounces"),
         F.count(F.lit(1)).alias("total_txns"),
     )

@@ -187,7 +187,7 @@ def split_by_date(base: DataFrame, split_date: dt.date = SPLIT_DATE) -> tuple[Da
 
 
 def _long(df: DataFrame, features: list[str]) -> DataFrame:
-    return stats.unpivot_numeric(df, [], features).where(F.col("value").isNotNull())
+    return stats.unpivot_numeric(df, [], features)
 
 
 def score_psi(baseline: DataFrame, current: DataFrame, pd_col: str = "pd", **kwargs) -> DataFrame:

@@ -51,6 +51,7 @@ def file_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[s
 
 def load_summary(df: DataFrame, feed: str, columns: list[str], missing: list[str]) -> DataFrame:
     """One summary row of a typed feed: rows, columns, mean null share over the delivered columns."""
+    columns = [c for c in columns if c in df.columns]  # a delivery may carry columns that no schema declares
     nulls = [F.count(F.when(F.col(c).isNull(), 1)) for c in columns]
     total_nulls = reduce(lambda a, b: a + b, nulls) if nulls else F.lit(0)
     agg = df.agg(F.count(F.lit(1)).alias("rows"), total_nulls.alias("__nulls"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.scoring import band_strict, pd_to_score
@@ -19,15 +19,15 @@ from lendlake.plans.features import application_feature_columns, bureau_features
 from lendlake.plans.modeling import ensure_models, load_gbm, score_with_gbm
 from lendlake.session import run_folder
 from lendlake.sources.catalog import Feeds
-from lendlake.sources.schemas import schema_of
+from lendlake.streaming.feeds import feed_stream
 
 WINDOW_DAYS = 30
 WINDOW_ORIGIN = dt.date(2019, 1, 1)
 
 
-def window_offset(origin: dt.date = WINDOW_ORIGIN, days: int = WINDOW_DAYS) -> str:
-    """Start offset that aligns epoch-based tumbling windows to ``origin``."""
-    return f"{(origin - dt.date(1970, 1, 1)).days % days} days"
+def window_start(date: Column, origin: dt.date = WINDOW_ORIGIN, days: int = WINDOW_DAYS) -> Column:
+    """First day of the window that holds ``date``; from dates alone, so the same in any time zone."""
+    return F.date_add(F.lit(origin), (F.floor(F.datediff(date, F.lit(origin)) / days) * days).cast("int"))
 
 
 def application_scores(applications: DataFrame, f: Feeds, model, features: list[str]) -> DataFrame:
@@ -44,9 +44,8 @@ def application_scores(applications: DataFrame, f: Feeds, model, features: list[
 
 
 def windowed_counts(scored: DataFrame) -> DataFrame:
-    ts = F.col("application_date").cast("timestamp")
-    w = F.window(ts, f"{WINDOW_DAYS} days", f"{WINDOW_DAYS} days", window_offset())
-    return scored.groupBy(w.alias("w"), "band").agg(F.count(F.lit(1)).alias("applications"), F.avg("pd").alias("avg_pd"))
+    start = window_start(F.col("application_date")).alias("window_start")
+    return scored.groupBy(start, "band").agg(F.count(F.lit(1)).alias("applications"), F.avg("pd").alias("avg_pd"))
 
 
 def run_application_scoring(spark: SparkSession, feeds_dir: str, out_dir: str | None = None,
@@ -57,17 +56,10 @@ def run_application_scoring(spark: SparkSession, feeds_dir: str, out_dir: str |
     f = Feeds(spark, feeds_dir)
     base = out_dir or run_folder(spark, "application_scoring")
     table = os.path.join(base, "table")
-    stream = (
-        spark.readStream.schema(schema_of("application_form"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "application_form*.parquet")
-        .parquet(feeds_dir)
-    )
+    stream = feed_stream(spark, feeds_dir, "application_form", files_per_batch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.to_date(F.col("w.start")).alias("window_start"), "band", "applications", "avg_pd"
-        ).write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(table)
 
     query = (
         windowed_counts(application_scores(stream, f, model, features))

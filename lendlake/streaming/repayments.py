@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import norm_text, pct
 from lendlake.session import run_folder
-from lendlake.sources.schemas import schema_of
+from lendlake.streaming.feeds import feed_stream
 
 
 def bounce_counts(transactions: DataFrame) -> DataFrame:
@@ -46,12 +46,7 @@ def run_bounce_monitor(spark: SparkSession, feeds_dir: str, out_dir: str | None
     """
     base = out_dir or run_folder(spark, "bounce_monitor")
     table = os.path.join(base, "table")
-    stream = (
-        spark.readStream.schema(schema_of("repayment_transactions"))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "repayment_transactions*.parquet")
-        .parquet(feeds_dir)
-    )
+    stream = feed_stream(spark, feeds_dir, "repayment_transactions", files_per_batch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # complete mode hands over every (month, mode) group; the table is replaced as a whole

@@ -16,17 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.operators.dedup import merge_deliveries
 from lendlake.session import run_folder
 from lendlake.sources.schemas import schema_of
+from lendlake.streaming.feeds import feed_stream, file_system
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> str | None:
+    """The newest complete version folder (``v=<n>`` with a _SUCCESS marker) of a table, if any.
 
-
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest complete version folder (``v=<n>`` with a _SUCCESS marker) of a table, if any."""
-    fs, root = _fs(spark, table_dir)
+    With ``below``, only versions before that number count."""
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return None
     best = None
@@ -37,15 +34,17 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
         success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         if fs.exists(success):
             n = int(name[2:])
-            if best is None or n > best:
+            if (below is None or n < below) and (best is None or n > best):
                 best = n
     return None if best is None else os.path.join(table_dir, f"v={best}")
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int,
                 keys: Sequence[str]) -> None:
-    """Merge one delivery batch into the newest version and write the result as version batch_id."""
-    current_path = latest_version(spark, table_dir)
+    """Merge one delivery batch into the version before it and write the result as version batch_id.
+
+    A replayed batch reads what it read the first time, never the version that it writes."""
+    current_path = latest_version(spark, table_dir, below=batch_id)
     current = spark.read.parquet(current_path) if current_path else None
     merged = merge_deliveries(current, batch, keys)
     merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
@@ -66,12 +65,7 @@ def merge_feed_incrementally(
     base = out_dir or run_folder(spark, f"{feed}_current")
     table_dir = os.path.join(base, "table")
     checkpoint = os.path.join(base, "_checkpoint")
-    stream = (
-        spark.readStream.schema(schema_of(feed))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{feed}*.parquet")
-        .parquet(feeds_dir)
-    )
+    stream = feed_stream(spark, feeds_dir, feed, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, table_dir, df, batch_id, keys))
         .option("checkpointLocation", checkpoint)

@@ -205,12 +205,15 @@ def test_runner_skips_steps_without_inputs(spark, odd):
     assert runner.parse_steps(None) == [1, 2, 3, 4, 5]
 
 
-def test_feature_view_stack_lists_every_view_and_report(spark, sf001):
+def test_feature_view_stack_returns_the_report_jobs_rows(spark, sf001):
     from lendlake.plans import views
 
-    rows = {r["object_name"]: r for r in views.feature_view_stack_job(spark, sf001).collect()}
-    assert set(rows) == {n for n, _ in views.VIEW_LAYERS} | {n for n, _ in views.REPORTS}
-    assert rows["v_current_loans"]["rows"] == current.current_loans(Feeds(spark, sf001).loan_master).count()
+    found = views.feature_view_stack_job(spark, sf001).collect()
+    assert {r["report"] for r in found} == set(views.REPORTS)
+    for name in ("npa_migration", "default_rate_by_product"):
+        rows = views.REPORTS[name](spark, sf001).select(F.to_json(F.struct("*")).alias("row")).collect()
+        assert sorted(r["row"] for r in rows) == sorted(r["row"] for r in found if r["report"] == name)
+    assert spark.table("v_current_loans").count() == current.current_loans(Feeds(spark, sf001).loan_master).count()
 
 
 def test_model_dependent_jobs_follow_their_laws(spark):

@@ -27,7 +27,7 @@ def scored(spark):
 
 def test_running_totals_many_buckets_match_brute_force(spark, scored):
     pdf = scored.toPandas().sort_values(["pd", "loan_id"], ascending=[False, True]).reset_index(drop=True)
-    out = running_totals(scored, [("pd", False), ("loan_id", True)], ["label"], rows_per_bucket=37).toPandas()
+    out = running_totals(scored, [("pd", False), ("loan_id", True)], ["label"], buckets=7).toPandas()
     out = out.sort_values("position").reset_index(drop=True)
     assert list(out["position"]) == list(range(len(pdf)))
     assert list(out["loan_id"]) == list(pdf["loan_id"])
@@ -37,7 +37,7 @@ def test_running_totals_many_buckets_match_brute_force(spark, scored):
 def test_exact_quantiles_match_linear_interpolation(spark, scored):
     probs = [0.0, 0.01, 0.1, 0.5, 0.99, 1.0]
     values = scored.select(F.lit("pd").alias("g"), F.col("pd").alias("v"))
-    got = {r["prob"]: r["quantile"] for r in exact_quantiles(values, "g", "v", probs, rows_per_bucket=5).collect()}
+    got = {r["prob"]: r["quantile"] for r in exact_quantiles(values, "g", "v", probs, buckets=7).collect()}
     arr = np.array([r["pd"] for r in scored.collect()])
     for p in probs:
         assert math.isclose(got[p], float(np.percentile(arr, p * 100, method="linear")), rel_tol=1e-12)
@@ -47,7 +47,7 @@ def test_roc_auc_and_ks_match_pairwise_count(spark, scored):
     pdf = scored.toPandas()
     bad, good = pdf[pdf.label == 1].pd.values, pdf[pdf.label == 0].pd.values
     pairs = sum((b > g) + 0.5 * (b == g) for b in bad for g in good)
-    auc = stats.auc_from_roc(stats.roc_points(scored, "label", "pd", rows_per_bucket=3)).first()
+    auc = stats.auc_from_roc(stats.roc_points(scored, "label", "pd", buckets=7)).first()
     assert math.isclose(auc["auc"], pairs / (len(bad) * len(good)), rel_tol=1e-12)
     assert math.isclose(auc["gini"], 2 * auc["auc"] - 1, rel_tol=1e-12)
     ks = stats.ks_from_roc(stats.roc_points(scored, "label", "pd")).first()
@@ -58,7 +58,7 @@ def test_roc_auc_and_ks_match_pairwise_count(spark, scored):
 
 def test_lift_table_same_with_many_buckets(spark, scored):
     one = stats.lift_table(scored, "label", "pd", "loan_id").collect()
-    many = stats.lift_table(scored, "label", "pd", "loan_id", rows_per_bucket=11).collect()
+    many = stats.lift_table(scored, "label", "pd", "loan_id", buckets=7).collect()
     assert one == many
     assert sum(r["n"] for r in one) == scored.count()
     assert one[-1]["cum_bad_pct"] == 100.0
@@ -83,7 +83,7 @@ def test_ks_two_sample_matches_brute_force(spark, scored):
     d = max(abs((a <= x).mean() - (b <= x).mean()) for x in grid)
     left = scored.where(F.col("loan_id") % 2 == 0).select(F.lit("pd").alias("f"), F.col("pd").alias("v"))
     right = scored.where(F.col("loan_id") % 2 == 1).select(F.lit("pd").alias("f"), F.col("pd").alias("v"))
-    r = stats.ks_two_sample(left, right, "f", "v", rows_per_bucket=13).first()
+    r = stats.ks_two_sample(left, right, "f", "v", buckets=7).first()
     assert math.isclose(r["ks_stat"], d, rel_tol=1e-12)
     t = d * math.sqrt(len(a) * len(b) / (len(a) + len(b)))
     series = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * t * t) for k in range(1, 200))
@@ -137,7 +137,7 @@ def test_merge_deliveries_is_idempotent_and_order_free(spark):
 def test_stratified_split_and_folds(spark):
     rows = [(i, 1 if i % 7 == 0 else 0) for i in range(1, 532)] + [(9999, 1)]
     df = spark.createDataFrame(rows, "loan_id long, target_default int")
-    split = prep.stratified_split(df, "loan_id", "target_default", rows_per_bucket=50).toPandas()
+    split = prep.stratified_split(df, "loan_id", "target_default", buckets=7).toPandas()
     for c, grp in split.groupby("target_default"):
         assert abs((grp.split == "test").sum() - 0.2 * len(grp)) <= 1
     again = prep.stratified_split(df.repartition(5).orderBy(F.rand(3)), "loan_id", "target_default").toPandas()
