@@ -38,6 +38,8 @@ SAMPLE_DOCUMENTS, OFTEN = 4000, 8
 KEYS, GROUP_ROWS = 2, 2048
 #: One shingle in so many lengthens the prefix, and as many must be shared for a link.
 MORE = 12
+#: Rounds in which each component opens one pair of groups, before all that is left is opened.
+ROUNDS = 2
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -174,7 +176,8 @@ def qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of groups whose unions overlap enough for some pair of members to link."""
     for batch in batches:
         sizes = zip(batch.column("left_least").to_pylist(), batch.column("right_least").to_pylist(), strict=True)
-        need = [-(-PERCENT * max(pair) // 100) for pair in sizes]
+        # Linked sets overlap in this share of the larger one and of both sizes together.
+        need = [max(-(-PERCENT * max(pair) // 100), -(-PERCENT * sum(pair) // (100 + PERCENT))) for pair in sizes]
         common = [
             len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), assume_unique=True))
             for a, b in zip(batch.column("left_tokens"), batch.column("right_tokens"), strict=True)
@@ -237,18 +240,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     index = posted.join(grouped, "node").groupBy("token", "group", "root").agg(F.min("needed").alias("needed"))
     left, right = (index.select("token", F.col("group").alias(side), F.col("root").alias(f"{side}_root"), F.col("needed").alias(f"{side}_needed")) for side in ("left", "right"))
     pairs = left.join(right, "token").where("left < right and left_root <> right_root").groupBy("left", "right", "left_root", "right_root").agg(F.count("*").alias("shared"), F.min(F.least("left_needed", "right_needed")).alias("needed"))
-    pairs = checkpointed(pairs.where("shared >= needed"))
-    # One pair of groups is opened for any two components; most then link and settle the others.
-    ends = F.least("left_root", "right_root").alias("low"), F.greatest("left_root", "right_root").alias("high")
-    best = checkpointed(pairs.groupBy(*ends).agg(F.max(F.struct("shared", "left", "right")).alias("x")).select("x.left", "x.right"))
-    edges = checkpointed(inside.union(opened(best, grouped, sets)))
-    roots, rest = components(edges), pairs.select("left", "right").join(best, ["left", "right"], "left_anti")
-    for side in ("left", "right"):
-        root = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-        rest = rest.join(root, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
-    edges = edges.union(opened(rest.where("left_root <> right_root").select("left", "right"), grouped, sets))
+    rest = checkpointed(pairs.where("shared >= needed").select("shared", "left", "right", "left_root", "right_root"))
+    edges = inside
+    for step in range(ROUNDS + 1):
+        now = rest
+        if step < ROUNDS:  # every component opens its most promising pair only; most of those link and settle others
+            ends = rest.select(F.explode(F.array("left_root", "right_root")).alias("root"), F.struct("shared", "left", "right").alias("pair"))
+            now = checkpointed(ends.groupBy("root").agg(F.max("pair").alias("pair")).select("pair.left", "pair.right").distinct())
+        edges = checkpointed(edges.union(opened(now.select("left", "right"), grouped, sets)))
+        roots = components(edges)
+        if step < ROUNDS:
+            rest = rest.select("shared", "left", "right").join(now, ["left", "right"], "left_anti")
+            for side in ("left", "right"):
+                root = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+                rest = rest.join(root, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
+            rest = checkpointed(rest.where("left_root <> right_root"))
     # Components over all links, told by their smallest document.
-    roots = components(edges)
     named = described.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "root", "left").select(
