@@ -39,7 +39,7 @@ KEYS, GROUP_ROWS = 2, 2048
 #: One shingle in so many lengthens the prefix, and as many must be shared for a link.
 MORE = 12
 #: Rounds in which each component opens one pair of groups, before all that is left is opened.
-ROUNDS = 2
+ROUNDS = 1
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
