@@ -4,7 +4,7 @@ Texts with equal shingle sets are one node.  If two sets are similar enough, the
 fixed order of all shingles (frequent ones last) share several shingles; ``shared_at_least`` says how
 many, so a common line doesn't make two texts candidates.  Such nodes are partitioned into groups of similar ones, found by equal minimum
 hashes and checked.  The matrix keeps for every group the union of its shingles and its smallest
-set.  Two groups meet where they share enough prefix shingles; the overlap of their unions bounds the
+set.  Two groups meet where they share enough prefix shingles and neither has too many that no other text has; the overlap of their unions bounds the
 overlap of any two members, and only pairs of groups that pass this bound are opened and compared
 set by set.  All members of a component need one path, not all pairs: a comparison starts from one
 set, and whatever has linked to it is not compared again with those that linked before.
@@ -128,6 +128,11 @@ def shared_at_least(size: Column) -> Column:
     return 1 + F.floor(F.ceil(size * PERCENT / 100) / MORE)
 
 
+def largest_partner(size: Column, free: Column) -> Column:
+    """The largest set that one of this size can link to if no other has ``free`` of its shingles."""
+    return F.floor((100 + PERCENT) * (size - free) / PERCENT) - size
+
+
 def linked(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the number of the first set of its component, by links among ``sets``."""
     sizes = np.array([len(x) for x in sets])
@@ -218,9 +223,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     token = W.partitionBy("token")
     posted = nodes.select("node", F.explode("tokens").alias("token")).withColumns({"low": F.min("node").over(token), "high": F.max("node").over(token)})
     posted = checkpointed(posted.where("low < high").select("node", "token").distinct())
-    each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "n", "keys")).alias("x")).select("node", "x.*")
+    each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "n", "keys", F.size("tokens").alias("length"))).alias("x")).select("node", "x.*")
     counts = posted.groupBy("node").agg(F.count("*").alias("shared"))
-    one = checkpointed(each.join(counts, "node").where(F.col("shared") >= shared_at_least(F.col("n"))).drop("shared"))
+    most = largest_partner(F.col("n"), F.col("length") - F.col("shared")).alias("most")
+    one = checkpointed(each.join(counts, "node").where(F.col("shared") >= shared_at_least(F.col("n"))).select(
+        "node", "doc_id", "n", "keys", most, (F.col("n") - F.col("length")).alias("rest")))
     ids = one.select("doc_id")
     texts = likely_in(docs.select("doc_id", "text"), ids, "doc_id").join(ids, "doc_id")
     sets = checkpointed(with_sets(texts, lambda _, sets: [
@@ -234,13 +241,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     first = inside.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
     found = components(inside)
     grouped = checkpointed(one.join(first, "node", "left").join(found, "node", "left").select(
-        "node", F.coalesce("group", "node").alias("group"), F.coalesce("root", "node").alias("root"), shared_at_least(F.col("n")).alias("needed")))
+        "node", F.coalesce("group", "node").alias("group"), F.coalesce("root", "node").alias("root"), "n", "most", "rest"))
     # Pairs of groups that share enough prefix shingles, bounded by their unions, then opened.
     # Groups that a chain of links already connects need no comparison.
-    index = posted.join(grouped, "node").groupBy("token", "group", "root").agg(F.min("needed").alias("needed"))
-    left, right = (index.select("token", F.col("group").alias(side), F.col("root").alias(f"{side}_root"), F.col("needed").alias(f"{side}_needed")) for side in ("left", "right"))
-    pairs = left.join(right, "token").where("left < right and left_root <> right_root").groupBy("left", "right", "left_root", "right_root").agg(F.count("*").alias("shared"), F.min(F.least("left_needed", "right_needed")).alias("needed"))
-    rest = checkpointed(pairs.where("shared >= needed").select("shared", "left", "right", "left_root", "right_root"))
+    index = posted.join(grouped, "node").groupBy("token", "group", "root").agg(F.min("n").alias("least"), F.max("most").alias("most"), F.max("rest").alias("rest"))
+    left, right = (index.select("token", *(F.col(x).alias(f"{side}_{x}") for x in ("group", "root", "least", "most", "rest"))) for side in ("left", "right"))
+    fitting = "left_group < right_group and left_root <> right_root and left_least <= right_most and right_least <= left_most"
+    pairs = left.join(right, "token").where(fitting).groupBy(F.col("left_group").alias("left"), F.col("right_group").alias("right"), "left_root", "right_root").agg(
+        F.count("*").alias("shared"), F.min("left_least").alias("left_least"), F.min("right_least").alias("right_least"), F.max(F.greatest("left_rest", "right_rest")).alias("rest"))
+    # Two linked sets share all of their overlap but what lies behind the prefix of one of them.
+    overlap = F.ceil(PERCENT * (F.col("left_least") + F.col("right_least")) / (100 + PERCENT))
+    needed = F.greatest(shared_at_least(F.least("left_least", "right_least")), overlap - F.col("rest"))
+    rest = checkpointed(pairs.where(F.col("shared") >= needed).select("shared", "left", "right", "left_root", "right_root"))
     edges = inside
     for step in range(ROUNDS + 1):
         now = rest
