@@ -6,8 +6,9 @@ many, so a common line doesn't make two texts candidates.  Such nodes are partit
 hashes and checked.  The matrix keeps for every group the union of its shingles and its smallest
 set.  Two groups meet where they share enough prefix shingles and neither has too many that no other text has; the overlap of their unions bounds the
 overlap of any two members, and only pairs of groups that pass this bound are opened and compared
-set by set.  All members of a component need one path, not all pairs: a comparison starts from one
-set, and whatever has linked to it is not compared again with those that linked before.
+set by set, the smaller group as a guest of the larger.  All members of a component need one path, not
+all pairs: a comparison starts from one set, and whatever has linked to it is not compared again with
+those that linked before.
 
 No link is lost: prefixes, unions and bounds are exact, and the sample that tells frequent
 shingles only decides their order.  Null texts and texts without words have no shingles and link
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -38,8 +40,6 @@ SAMPLE_DOCUMENTS, OFTEN = 4000, 8
 KEYS, GROUP_ROWS = 2, 2048
 #: One shingle in so many lengthens the prefix, and as many must be shared for a link.
 MORE = 12
-#: Rounds in which each component opens one pair of groups, before all that is left is opened.
-ROUNDS = 1
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
@@ -172,13 +172,14 @@ def links(members: pa.Table) -> pa.Table:
 
 
 def unions(members: pa.Table) -> pa.Table:
-    """One row of the matrix: a group's shingles and the size of its smallest set."""
+    """One row of the matrix: a group's shingles, the size of its smallest set and the number of sets."""
     sets = unpacked(members.column("shingles"))
-    return pa.table([members.column("group")[:1], pa.array([np.unique(np.concatenate(sets)).tobytes()]), pa.array([min(map(len, sets))])], ["group", "tokens", "least"])
+    return pa.table([members.column("group")[:1], pa.array([np.unique(np.concatenate(sets)).tobytes()]), pa.array([min(map(len, sets))]), pa.array([len(sets)])],
+                    ["group", "tokens", "least", "members"])
 
 
 def qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of groups whose unions overlap enough for some pair of members to link."""
+    """Pairs of groups whose unions overlap enough for some pair of members to link, the larger group as host."""
     for batch in batches:
         sizes = zip(batch.column("left_least").to_pylist(), batch.column("right_least").to_pylist(), strict=True)
         # Linked sets overlap in this share of the larger one and of both sizes together.
@@ -187,7 +188,10 @@ def qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), assume_unique=True))
             for a, b in zip(batch.column("left_tokens"), batch.column("right_tokens"), strict=True)
         ]
-        yield batch.select(["left", "right"]).filter(pa.array([a >= b for a, b in zip(common, need, strict=True)], pa.bool_()))
+        swap = pc.less(batch.column("left_members"), batch.column("right_members"))
+        host, guest = (pc.if_else(swap, batch.column(a), batch.column(b)) for a, b in (("right", "left"), ("left", "right")))
+        enough = pa.array([a >= b for a, b in zip(common, need, strict=True)], pa.bool_())
+        yield pa.RecordBatch.from_arrays([host, guest], ["host", "guest"]).filter(enough)
 
 
 def opened(pairs: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
@@ -195,12 +199,15 @@ def opened(pairs: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = checkpointed(pairs)
     active = pairs.select(F.explode(F.array("left", "right")).alias("group")).distinct()
     members = grouped.join(active, "group").select("node", "group").join(sets, "node")
-    matrix = checkpointed(members.groupBy("group").applyInArrow(unions, "group long, tokens binary, least long"))
+    matrix = checkpointed(members.groupBy("group").applyInArrow(unions, "group long, tokens binary, least long, members long"))
     for side in ("left", "right"):
-        pairs = pairs.join(matrix.select(F.col("group").alias(side), F.col("tokens").alias(f"{side}_tokens"), F.col("least").alias(f"{side}_least")), side)
-    close = checkpointed(pairs.mapInArrow(qualifying, "left long, right long"))
-    sides = close.select("left", "right", F.explode(F.array("left", "right")).alias("group"))
-    return sides.join(members, "group").groupBy("left", "right").applyInArrow(links, "a long, b long")
+        pairs = pairs.join(matrix.select(F.col("group").alias(side), *(F.col(x).alias(f"{side}_{x}") for x in ("tokens", "least", "members"))), side)
+    close = checkpointed(pairs.mapInArrow(qualifying, "host long, guest long"))
+    # The smaller group of a pair goes to the larger one, whose members then move once for all guests of a part.
+    hosts = close.groupBy("host").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+    guests = close.join(hosts, "host").select("host", F.pmod(F.xxhash64("guest"), "parts").alias("part"), F.col("guest").alias("group"))
+    hosts = hosts.select("host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("host").alias("group"))
+    return hosts.union(guests).join(members, "group").groupBy("host", "part").applyInArrow(links, "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -252,21 +259,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Two linked sets share all of their overlap but what lies behind the prefix of one of them.
     overlap = F.ceil(PERCENT * (F.col("left_least") + F.col("right_least")) / (100 + PERCENT))
     needed = F.greatest(shared_at_least(F.least("left_least", "right_least")), overlap - F.col("rest"))
-    rest = checkpointed(pairs.where(F.col("shared") >= needed).select("shared", "left", "right", "left_root", "right_root"))
-    edges = inside
-    for step in range(ROUNDS + 1):
-        now = rest
-        if step < ROUNDS:  # every component opens its most promising pair only; most of those link and settle others
-            ends = rest.select(F.explode(F.array("left_root", "right_root")).alias("root"), F.struct("shared", "left", "right").alias("pair"))
-            now = checkpointed(ends.groupBy("root").agg(F.max("pair").alias("pair")).select("pair.left", "pair.right").distinct())
-        edges = checkpointed(edges.union(opened(now.select("left", "right"), grouped, sets)))
-        roots = components(edges)
-        if step < ROUNDS:
-            rest = rest.select("shared", "left", "right").join(now, ["left", "right"], "left_anti")
-            for side in ("left", "right"):
-                root = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-                rest = rest.join(root, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
-            rest = checkpointed(rest.where("left_root <> right_root"))
+    rest = pairs.where(F.col("shared") >= needed).select("left", "right")
+    roots = components(checkpointed(inside.union(opened(rest, grouped, sets))))
     # Components over all links, told by their smallest document.
     named = described.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
