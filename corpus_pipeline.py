@@ -24,9 +24,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that link by similar shingles, keep the one with the smallest id."""
-    linked = jaccard.similar_documents(docs)
-    return docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Of documents that link by similar shingles, keep the one with the smallest id.
+
+    Documents without an id can't be told apart by it; all of them stay."""
+    linked = jaccard.similar_documents(docs.where("doc_id is not null"))
+    first = docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return first.union(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
