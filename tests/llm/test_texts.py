@@ -156,6 +156,12 @@ def test_page_text_of_marked_and_unmarked_pages(spark):
     assert all("same line" not in found[i] and str(i * 7) in found[i] for i in range(3))
 
 
+def test_text_behind_marked_inline_elements_stays():
+    for name in ("span", "a", "sup"):
+        page = f'<article><p>One <{name} class="ad">Buy <{name}>it</{name}> now</{name}> two.</p><p>Three <{name} class="ad">Buy</p><p>Four.</p></article>'
+        assert page_text.blocks(page) == (["One two.", "Three", "Four."], True)
+
+
 def test_digest_helper_is_plain_sha256(docs):
     from lendlake.llm.common import sha256
 
