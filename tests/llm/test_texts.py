@@ -162,6 +162,16 @@ def test_text_behind_marked_inline_elements_stays():
         assert page_text.blocks(page) == (["One two.", "Three", "Four."], True)
 
 
+def test_only_whole_names_leave_out_and_never_the_article():
+    article = '<article><div class="entry-header"><h1>Title</h1></div><p>Some text.</p><div class="share-buttons">Send</div></article>'
+    for around in ('div class="page no-sidebar"', 'div class="sidebar"', 'form id="page"', "aside"):
+        page = f'<div class="site-footer">Imprint</div><{around}>{article}</{around.split()[0]}>'
+        assert page_text.blocks(page) == (["Title", "Some text."], True)
+    comments = '<div id="comments"><article>Nice.</article></div>'
+    assert page_text.blocks(article + comments) == (["Title", "Some text."], True)
+    assert page_text.blocks("<p>A page without a marked article.</p>" + comments) == (["A page without a marked article."], False)
+
+
 def test_digest_helper_is_plain_sha256(docs):
     from lendlake.llm.common import sha256
 
