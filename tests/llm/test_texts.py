@@ -162,6 +162,16 @@ def test_text_behind_marked_inline_elements_stays():
         assert page_text.blocks(page) == (["One two.", "Three", "Four."], True)
 
 
+def test_copies_and_quotations_on_unmarked_pages_stay(spark):
+    line = "<div>this same line stands on every page of the host today</div>"
+    story = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    quote = story("quote", 12)
+    texts = [story("copy")] * 4 + [story("near") + f" {i} " + story("end") for i in range(4)] + [f"{story('a')} {quote}", f"{quote} {story('b')}", story("c"), story("d")]
+    rows = [(i, "http://h.example/", f"<body>{line}<p>{x}</p></body>") for i, x in enumerate(texts)]
+    found = {x.page_id: x.text for x in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == dict(enumerate(texts))
+
+
 def test_only_whole_names_leave_out_and_never_the_article():
     article = '<article><div class="entry-header"><h1>Title</h1></div><p>Some text.</p><div class="share-buttons">Send</div></article>'
     for around in ('div class="page no-sidebar"', 'div class="sidebar"', 'form id="page"', "aside"):
