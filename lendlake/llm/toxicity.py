@@ -28,8 +28,9 @@ WORD = re.compile(r"[^\W\d_]+")
 PIECE = 5
 #: Labelled rows that a model is fitted on, at most, for each of the two labels.
 SAMPLE_TOXIC, SAMPLE_ORDINARY = 2000, 4000
-#: A piece is toxic if this share of toxic rows has it, and this many times the ordinary share.
-TOXIC_SHARE, TOXIC_TIMES, LEAST_ROWS = 0.03, 8, 3
+#: A piece is toxic if its share of toxic rows is this many times the ordinary share, and if chance
+#: explains that badly enough: by one of these limits (in nats), whichever separates unseen rows best.
+TOXIC_TIMES, EVIDENCE = 8, (27.0, 18.0, 12.0, 8.0, 5.0, 3.0, 0.0)
 LEVEL = 19
 CACHED_WORDS = 400_000
 #: Score at the calibrated threshold.
@@ -77,30 +78,52 @@ class Gains(dict):
         return max(map(self.__getitem__, words(text)), default=-99)
 
 
-def dictionaries(rows: Sequence[tuple[str | None, int]]) -> tuple[bytes, bytes]:
-    """Contents of the toxic and the ordinary dictionary; frequent pieces last, where zstandard looks first."""
+def evidence(toxic: int, ordinary: int, share: float) -> float:
+    """Nats against chance for a piece in so many toxic and ordinary rows, if ``share`` of all rows is toxic.
+
+    This is Chernoff's bound on the binomial tail, so a rare piece counts as soon as its rows agree."""
+    n = toxic + ordinary
+    return sum(k * math.log(k / (n * q)) for k, q in ((toxic, share), (ordinary, 1 - share)) if k)
+
+
+def dictionaries(rows: Sequence[tuple[str | None, int]]) -> Iterator[tuple[bytes, bytes]]:
+    """Contents of the toxic and the ordinary dictionary for each limit of ``EVIDENCE``; frequent
+    pieces last, where zstandard looks first."""
     found, n = (Counter(), Counter()), [0, 0]
     for text, label in rows:
         found[label].update({piece for word in words(text) for piece in pieces(word)})
         n[label] += 1
     ordinary, toxic = found
-    least = max(LEAST_ROWS, TOXIC_SHARE * n[1])
-    chosen = {p for p, k in toxic.items() if k >= least and k * n[0] > TOXIC_TIMES * (ordinary[p] + 1) * n[1]}
+    share = n[1] / max(1, sum(n))
+    sure = {p: evidence(k, ordinary[p], share) for p, k in toxic.items() if k * n[0] > TOXIC_TIMES * ordinary[p] * n[1]} if all(n) else {}
     ranked = lambda counts, keep: b"".join(coded(p) for p, _ in sorted(((p, k) for p, k in counts.items() if keep(p, k)), key=lambda x: (x[1], x[0])))
-    return ranked(toxic, lambda p, _: p in chosen) or b"\0" * 8, ranked(ordinary, lambda p, k: k > 1 and p not in chosen) or b"\1" * 8
+    for limit in EVIDENCE:
+        chosen = {p for p, x in sure.items() if x >= limit}
+        yield ranked(toxic, lambda p, _: p in chosen) or b"\0" * 8, ranked(ordinary, lambda p, k: k > 1 and p not in chosen) or b"\1" * 8
 
 
-def threshold(distances: Sequence[tuple[int, int]]) -> float:
-    """The distance that separates (distance, label) best, both labels weighing the same."""
+def threshold(distances: Sequence[tuple[int, int]]) -> tuple[float, float]:
+    """The distance that separates (distance, label) best, both labels weighing the same, and how well."""
     n = Counter(label for _, label in distances)
     if len(n) < 2:
-        return 6.0
+        return 6.0, 0.0
     gain = lambda cut: sum((1 if label else -1) / n[label] for d, label in distances if d >= cut)
     cuts = sorted({d for d, _ in distances})
-    best = max(map(gain, cuts))
-    good = [i for i, cut in enumerate(cuts) if gain(cut) >= best - 1e-12]
+    gains = list(map(gain, cuts))
+    good = [i for i, x in enumerate(gains) if x >= max(gains) - 1e-12]
     low = cuts[good[0] - 1] if good[0] else cuts[0] - 1
-    return (low + cuts[good[-1]]) / 2
+    return (low + cuts[good[-1]]) / 2, max(gains)
+
+
+def best_model(seen: Sequence[tuple[str | None, int]], unseen: Sequence[tuple[str | None, int]]) -> tuple[bytes, bytes, float]:
+    """The dictionaries of ``seen`` rows that separate ``unseen`` ones best, and their threshold."""
+    best, most = None, -1.0
+    for contents in dictionaries(seen):
+        gains = Gains(*contents)
+        cut, quality = threshold([(gains.distance(text), label) for text, label in unseen])
+        if quality > most:
+            best, most = (*contents, cut), quality
+    return best
 
 
 def fit(labelled: DataFrame, toxic: int = SAMPLE_TOXIC, ordinary: int = SAMPLE_ORDINARY) -> tuple[bytes, bytes, float]:
@@ -114,9 +137,7 @@ def fit(labelled: DataFrame, toxic: int = SAMPLE_TOXIC, ordinary: int = SAMPLE_O
         for row in labelled.where(F.col("label") == label).orderBy(order, "doc_id").limit(most).select("text").collect()
     ]
     seen, unseen = [x for i, x in enumerate(rows) if i % 3], rows[::3]
-    contents = dictionaries(seen)
-    gains = Gains(*contents)
-    return *contents, threshold([(gains.distance(text), label) for text, label in unseen])
+    return best_model(seen, unseen)
 
 
 def score(docs: DataFrame, model: tuple[bytes, bytes, float]) -> DataFrame:

@@ -48,6 +48,23 @@ def test_toxicity_of_unseen_texts(spark):
     assert all(0 <= x.score < 0.1 for x in odd.collect())
 
 
+def test_toxicity_of_many_rare_insults():
+    draw = random.Random(6)
+    syllables = ["th", "er", "on", "an", "re", "in", "ed", "nd", "ha", "at"]
+    # Made-up insults, each in about one of forty toxic texts.
+    insults = ["".join(draw.choice("bcdfgjklmpqvwxz") + draw.choice("aeiou") for _ in range(4)) for _ in range(120)]
+    rows = []
+    for i in range(2400):
+        words = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(60)]
+        if i % 4 == 0:
+            words[:3] = draw.sample(insults, 3)
+        rows.append((" ".join(words), int(i % 4 == 0)))
+    toxic, ordinary, cut = toxicity.best_model(rows[:1200], rows[1200:1800])
+    gains = toxicity.Gains(toxic, ordinary)
+    right = sum((gains.distance(text) >= cut) == bool(label) for text, label in rows[1800:])
+    assert right >= 0.97 * 600
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
