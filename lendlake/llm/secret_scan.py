@@ -2,8 +2,8 @@
 
 The patterns find assigned passwords and tokens, access keys and long hexadecimal runs.  Two
 character Markov models find the rest: one learned from random strings, one from ordinary
-identifiers.  A run of key characters is a secret if the first explains it far better than the
-second, by the log-likelihood ratio over its character pairs.
+identifiers.  A stretch of key characters is a secret if the first explains it far better than the
+second, by the log-likelihood ratio over its character pairs, whatever path or name it hangs on.
 
 Spans are counted in code points, end exclusive.  Null texts count as empty.
 """
@@ -26,9 +26,13 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 WORDS = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 
+#: Characters that join a key to a path or name.
+SEPARATORS = "/-_="
+
 #: Documents whose identifiers train the ordinary model, at most.
 SAMPLE_DOCUMENTS = 2000
 #: Random strings that train the other one.
@@ -73,10 +77,38 @@ def ordinary_identifiers(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) ->
     return found
 
 
-def looks_random(text: str, ratio: np.ndarray) -> bool:
+def random_stretches(text: str, ratio: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of what looks random in a run of key characters: all of it, or its best-scoring stretches.
+
+    A stretch grows while its score above ``EACH`` a character stays near its highest, is cut there,
+    and takes in the rest of the parts between separators that it begins and ends in."""
     codes = np.frombuffer(text.encode("ascii"), np.uint8)
-    total = float(ratio[codes[:-1], codes[1:]].sum())
-    return total >= max(TOTAL, EACH * len(text))
+    scores = ratio[codes[:-1], codes[1:]]
+    if scores.sum() >= max(TOTAL, EACH * len(text)):
+        return [(0, len(text))]
+    found, above = [], (scores - EACH).tolist()
+    at = 0
+    while at < len(above):
+        start, total, top, end = at, 0.0, 0.0, at
+        while at < len(above):
+            total += above[at]
+            at += 1
+            if total > top:
+                top, end = total, at
+            elif total <= max(0.0, top - TOTAL):
+                break
+        if end == start:
+            continue
+        at = end
+        if scores[start:end].sum() >= max(TOTAL, EACH * (end - start + 1)):
+            first = max(text.rfind(x, 0, start + 1) for x in SEPARATORS) + 1
+            last = min((i for x in SEPARATORS if (i := text.find(x, end)) >= 0), default=len(text))
+            first = min(first, start)
+            if found and first <= found[-1][1]:
+                first = found.pop()[0]
+            found.append((first, max(last, end + 1)))
+            at = max(at, last)
+    return [x for x in found if x[1] - x[0] >= SHORTEST]
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -88,11 +120,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_spans(text: str, ratio: np.ndarray) -> list[tuple[int, int, int]]:
-    """Pattern spans, and random-looking strings that overlap none of them."""
-    spans = pattern_spans(text)
-    more = [m.span() for m in CANDIDATE.finditer(text)]
-    more = [x for x in more if not any(s < x[1] and x[0] < e for _, s, e in spans) and looks_random(text[x[0] : x[1]], ratio)]
-    return sorted([*spans, *((3, *x) for x in more)], key=lambda x: (x[1], x[0])) if more else spans
+    """Pattern spans, and random-looking strings before, between and behind them."""
+    spans, more = pattern_spans(text), []
+    for run in CANDIDATE.finditer(text):
+        at = run.start()
+        for start, end in [*((s, e) for _, s, e in spans if s < run.end() and run.start() < e), (run.end(), run.end())]:
+            if start - at >= SHORTEST:
+                more += [(3, at + s, at + e) for s, e in random_stretches(text[at:start], ratio)]
+            at = max(at, end)
+    return sorted([*spans, *more], key=lambda x: (x[1], x[0])) if more else spans
 
 
 def scan(docs: DataFrame, ratio: np.ndarray, spans: str = "spans") -> DataFrame:

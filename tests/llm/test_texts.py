@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -131,6 +133,20 @@ def test_secret_spans_and_redaction(spark):
     assert clean[0] == ("é [secret]' and [secret].",) and clean[3] == ("key [secret] here",) and clean[5] == (None,)
 
 
+def test_random_keys_behind_ordinary_names_are_found():
+    # Made-up keys behind, before and between made-up slugs.
+    names = ["the-ordinary-words-of-a-text", "some/longer/path/to/the/files/of/a/project", "an_ordinary_identifier_name"]
+    ratio = secret_scan.train(names * 500, secret_scan.random_strings(2000))
+    slug = "the-words-of-some-longer-text-to-the-files-of-an-ordinary-project-name"
+    draw = random.Random(8)
+    for _ in range(200):
+        one, two = ("".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(2))
+        for text in (f"{slug}/{one}", f"{one}/{slug}", f"{slug}/{slug}/{one}/{slug}/{slug}/{two}"):
+            covered = {i for _, s, e in secret_scan.find_spans(text, ratio) for i in range(s, e)}
+            assert all(set(range(text.index(x), text.index(x) + 32)) <= covered for x in (one, two) if x in text)
+    assert secret_scan.find_spans(f"{slug}/{slug}", ratio) == []
+
+
 def test_chat_layouts_and_escapes(spark):
     # Made-up turns; one holds the template's own control strings.
     records = [
