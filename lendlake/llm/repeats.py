@@ -83,7 +83,7 @@ def runs(data: bytes, powers: Powers) -> tuple[np.ndarray, ...]:
             start = np.repeat(start, parts) + SPREAD * shift
             ends = np.append(start[1:], len(least))
         seed, length = least[start], ends - start
-        whole = spread((total[ends + LENGTH - 1] - total[start]) * powers.up[start.max() - start] + length.astype(np.uint64))
+        whole = spread((total[ends + LENGTH - 1] - total[start]) * powers.up[start] + length.astype(np.uint64))
         values, times = np.unique(seeds[np.isin(seeds, seed)], return_counts=True)
         found.append((seed, whole, start + begin, length, times[np.searchsorted(values, seed)] > 1))
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else tuple(np.array([], t) for t in (np.uint64, np.uint64, np.int64, np.int64, bool))

@@ -53,6 +53,12 @@ def test_repeats_equal_brute_force(docs):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_runs_of_a_passage_are_told_alike_at_any_place():
+    passage = random.Random(3).randbytes(2000)
+    found = [{(seed, whole) for seed, whole, *_ in zip(*repeats.runs(bytes(n) + passage, repeats.Powers()), strict=True)} for n in (0, 37, 1111)]
+    assert len(set.intersection(*found)) >= len(found[0]) - 2 > 10
+
+
 def test_blind_trie_orders_and_joins_equal_windows():
     data = b"".join(bytes([i % 3 + 65]) * 150 + bytes([i % 2 + 65]) * 50 for i in range(12))
     starts = list(range(0, len(data), 200))
