@@ -230,15 +230,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     token = W.partitionBy("token")
     posted = nodes.select("node", F.explode("tokens").alias("token")).withColumns({"low": F.min("node").over(token), "high": F.max("node").over(token)})
     posted = checkpointed(posted.where("low < high").select("node", "token").distinct())
-    each = nodes.groupBy("node").agg(F.min(F.struct("doc_id", "n", "keys", F.size("tokens").alias("length"))).alias("x")).select("node", "x.*")
+    each = nodes.groupBy("node").agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "n", "keys", F.size("tokens").alias("length"))).alias("x")).select("node", "x.*")
     counts = posted.groupBy("node").agg(F.count("*").alias("shared"))
     most = largest_partner(F.col("n"), F.col("length") - F.col("shared")).alias("most")
     one = checkpointed(each.join(counts, "node").where(F.col("shared") >= shared_at_least(F.col("n"))).select(
-        "node", "doc_id", "n", "keys", most, (F.col("n") - F.col("length")).alias("rest")))
-    ids = one.select("doc_id")
+        "node", "nameless", "doc_id", "n", "keys", most, (F.col("n") - F.col("length")).alias("rest")))
+    ids = one.where("not nameless").select("doc_id")
     texts = likely_in(docs.select("doc_id", "text"), ids, "doc_id").join(ids, "doc_id")
-    sets = checkpointed(with_sets(texts, lambda _, sets: [
-        signed(np.array([node_of(x) for x in sets], np.uint64)), pa.array([x.tobytes() for x in sets], pa.binary())], "node long, shingles binary"))
+    pack = lambda _, sets: [signed(np.array([node_of(x) for x in sets], np.uint64)), pa.array([x.tobytes() for x in sets], pa.binary())]
+    sets = with_sets(texts, pack, "node long, shingles binary")
+    if not one.where("nameless").isEmpty():  # texts that only documents without an id have
+        others = with_sets(docs.where("doc_id is null"), pack, "node long, shingles binary")
+        sets = sets.union(others.join(one.where("nameless").select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    sets = checkpointed(sets)
     # Groups of similar nodes.
     keyed = one.select("node", F.posexplode("keys").alias("k", "key"))
     sized = keyed.groupBy("k", "key").count().where(F.col("count") > 1)

@@ -27,3 +27,14 @@ def test_links_equal_brute_force_near_the_limit(spark):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).collect()}
     assert found == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
     assert 12 < len(set(root)) < len(texts)
+
+
+def test_texts_of_documents_without_id_link_too(spark):
+    words = [f"w{i}" for i in range(100)]
+    copied, near = " ".join(words), " ".join([*words, "more"])
+    # Only a document without an id has the text between 11 and 12.
+    left, between, right = (" ".join(f"v{i}" for i in range(a, a + 100)) for a in (0, 12, 24))
+    rows = [(None, copied), (5, copied), (7, near), (11, left), (None, between), (12, right)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in jaccard.similar_documents(docs).collect()}
+    assert found == {(None, 5), (5, 5), (7, 5), (None, 11), (11, 11), (12, 11)}
