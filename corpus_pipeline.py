@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lendlake.llm import jaccard, mixing, pieces, quality, secret_scan
@@ -26,9 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents that link by similar shingles, keep the one with the smallest id.
 
-    Documents without an id can't be told apart by it; all of them stay."""
+    Rows that repeat an id are one document: the row with the smallest text stays, ties broken by
+    the other columns.  Documents without an id can't be told apart by it; all of them stay."""
     linked = jaccard.similar_documents(docs.where("doc_id is not null"))
-    first = docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    first = docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    order = W.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last(), *(x for x in docs.columns if x not in ("doc_id", "text")))
+    first = first.withColumn("_place", F.row_number().over(order)).where("_place = 1").select(docs.columns)
     return first.union(docs.where("doc_id is null"))
 
 
