@@ -159,11 +159,14 @@ def labelled_master(f: Feeds) -> DataFrame:
 
 
 def modelling_dataset(f: Feeds) -> DataFrame:
-    """The modelling view: master features inner-joined to the calendar-window labels."""
+    """The modelling view: master features inner-joined to the calendar-window labels.
+
+    The label counts months that end after the observation date, ``OBSERVATION_MONTHS`` after
+    disbursement; the last month that surely ended before is the one before that."""
     labels = target_calendar_window(f.loan_master, f.dpd_history, f.settlement_cases, f.write_off_data).drop(
         "customer_id"
     )
-    return model_features(f).join(labels, "loan_id")
+    return model_features(f, OBSERVATION_MONTHS - 1).join(labels, "loan_id")
 
 
 def build_model_dataset(f: Feeds) -> DataFrame:
