@@ -95,11 +95,12 @@ def scored_band_migration(score_runs: DataFrame) -> DataFrame:
 
 
 def latest_tranche_per_loan_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return latest_tranche_per_loan(spark.read.parquet(feed_path(feeds_dir, "disbursement_details")))
+    return latest_tranche_per_loan(Feeds(spark, feeds_dir).disbursement_details)
 
 
 def disbursement_reconciliation_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return disbursement_reconciliation(Feeds(spark, feeds_dir).loan_master, spark.read.parquet(feed_path(feeds_dir, "disbursement_details")))
+    f = Feeds(spark, feeds_dir)
+    return disbursement_reconciliation(f.loan_master, f.disbursement_details)
 
 
 def dpd_roll_rates_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

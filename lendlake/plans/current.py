@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.dedup import latest_per_key, merge_deliveries, newest_delivery
+from lendlake.operators.dedup import latest_per_key, newest_delivery
 from lendlake.session import run_folder
 from lendlake.sources.catalog import Feeds
+from lendlake.sources.kept import keep_feed
 
 
 # ---------------------------------------------------------------- transforms
@@ -116,9 +117,8 @@ def _write_current(spark: SparkSession, df: DataFrame, name: str, out_dir: str |
 
 
 def upsert_loan_master_job(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current loan table (newest snapshot per loan) and return it."""
-    loans = Feeds(spark, feeds_dir).loan_master
-    return _write_current(spark, merge_deliveries(None, loans, ["loan_id"]), "loan_master_current", out_dir)
+    """Merge the delivered snapshots into the kept loan table below ``out_dir`` (default: a new one) and return it."""
+    return keep_feed(spark, out_dir or run_folder(spark, "kept"), "loan_master", Feeds(spark, feeds_dir).loan_master)
 
 
 def latest_customer_record_job(spark: SparkSession, feeds_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import pct
 from lendlake.operators.joins import attach_one_row
 from lendlake.sources.catalog import Feeds
-from lendlake.sources.schemas import FEEDS, PRIMARY_KEYS, REFERENCES
+from lendlake.sources.schemas import PRIMARY_KEYS, REFERENCES
 
 NULL_CUTOFF_PCT = 5.0
 
@@ -43,8 +43,8 @@ def null_profile_of(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def null_profile(feeds: Feeds) -> DataFrame:
-    """Null profile of every column of every feed."""
-    return reduce(DataFrame.unionByName, [null_profile_of(getattr(feeds, f), f) for f in FEEDS])
+    """Null profile of every column of every feed that declares a key."""
+    return reduce(DataFrame.unionByName, [null_profile_of(getattr(feeds, f), f) for f in PRIMARY_KEYS])
 
 
 def primary_key_check(df: DataFrame, table_name: str, keys: tuple[str, ...]) -> DataFrame:
@@ -75,7 +75,7 @@ def primary_key_check(df: DataFrame, table_name: str, keys: tuple[str, ...]) ->
 def primary_key_duplicates(feeds: Feeds) -> DataFrame:
     """Declared-key check of every feed."""
     return reduce(
-        DataFrame.unionByName, [primary_key_check(getattr(feeds, f), f, PRIMARY_KEYS[f]) for f in FEEDS]
+        DataFrame.unionByName, [primary_key_check(getattr(feeds, f), f, keys) for f, keys in PRIMARY_KEYS.items()]
     )
 
 

@@ -1,4 +1,4 @@
-"""Fixed schemas, declared keys and required columns of the twelve raw lending feeds."""
+"""Fixed schemas, declared keys and required columns of the thirteen raw lending feeds."""
 
 from __future__ import annotations
 
@@ -86,11 +86,16 @@ FEED_DDL: dict[str, str] = {
         "npa_date DATE, dpd_at_writeoff INT, recovery_amount DECIMAL(18,2), recovery_date DATE, "
         "recovery_channel STRING, arc_pool_name STRING, load_date DATE"
     ),
+    "disbursement_details": (
+        "loan_id BIGINT, disbursement_tranche_no INT, disbursement_date DATE, disbursed_amount DECIMAL(18,2), "
+        "payment_mode STRING, beneficiary_account STRING, beneficiary_ifsc STRING, "
+        "disbursement_reference_no STRING, load_date DATE"
+    ),
 }
 
 FEEDS: tuple[str, ...] = tuple(FEED_DDL)
 
-# Declared primary key of every feed, in declared order.
+# Declared primary key of every feed that has one, in declared order.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "customer_master": ("customer_id",),
     "loan_master": ("loan_id",),

@@ -1,9 +1,9 @@
-"""Incremental upsert of a delivery feed into its current table with Structured Streaming.
+"""Incremental upsert of a delivery feed into its kept current table with Structured Streaming.
 
 The feed folder is read as a file stream; every micro-batch is merged into the current table
-(newest ``load_date`` per key wins) and written as a new version folder.  The stream checkpoint
-records which deliveries were applied, so a stopped job resumes without losing or duplicating rows;
-re-applying a batch after a crash is harmless because the merge is idempotent.
+(newest ``load_date`` per key wins).  The stream checkpoint records which deliveries were applied,
+so a stopped job resumes without losing or duplicating rows; re-applying a batch after a crash is
+harmless because merging rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,41 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.operators.dedup import merge_deliveries
 from lendlake.session import run_folder
+from lendlake.sources.kept import PART_DATE, apply_deliveries, read_table
 from lendlake.sources.schemas import schema_of
-from lendlake.streaming.feeds import feed_stream, file_system
-
-
-def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> str | None:
-    """The newest complete version folder (``v=<n>`` with a _SUCCESS marker) of a table, if any.
-
-    With ``below``, only versions before that number count."""
-    fs, root = file_system(spark, table_dir)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if fs.exists(success):
-            n = int(name[2:])
-            if (below is None or n < below) and (best is None or n > best):
-                best = n
-    return None if best is None else os.path.join(table_dir, f"v={best}")
-
-
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int,
-                keys: Sequence[str]) -> None:
-    """Merge one delivery batch into the version before it and write the result as version batch_id.
-
-    A replayed batch reads what it read the first time, never the version that it writes."""
-    current_path = latest_version(spark, table_dir, below=batch_id)
-    current = spark.read.parquet(current_path) if current_path else None
-    merged = merge_deliveries(current, batch, keys)
-    merged.write.mode("overwrite").parquet(os.path.join(table_dir, f"v={batch_id}"))
+from lendlake.streaming.feeds import feed_stream
 
 
 def merge_feed_incrementally(
@@ -60,20 +29,16 @@ def merge_feed_incrementally(
 ) -> DataFrame:
     """Apply every delivery file of ``feed`` to its current table and return the current table.
 
-    ``out_dir`` holds the versions and the stream checkpoint; pass the same folder to resume.
+    ``out_dir`` holds the table and the stream checkpoint; pass the same folder to resume.
     """
     base = out_dir or run_folder(spark, f"{feed}_current")
-    table_dir = os.path.join(base, "table")
-    checkpoint = os.path.join(base, "_checkpoint")
-    stream = feed_stream(spark, feeds_dir, feed, files_per_batch)
+    table_dir = os.path.join(base, feed)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, table_dir, df, batch_id, keys))
-        .option("checkpointLocation", checkpoint)
+        feed_stream(spark, feeds_dir, feed, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, _: apply_deliveries(spark, table_dir, batch, keys, PART_DATE.get(feed)))
+        .option("checkpointLocation", os.path.join(base, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    path = latest_version(spark, table_dir)
-    if path is None:
-        return spark.createDataFrame([], schema_of(feed))
-    return spark.read.parquet(path)
+    return read_table(spark, table_dir, schema_of(feed))
