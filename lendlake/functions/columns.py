@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -141,5 +143,26 @@ def employment_risk_rank(employment_type: Column) -> Column:
     return F.coalesce(lookup[norm_text(employment_type)], F.lit(EMPLOYMENT_RISK_DEFAULT)).cast("int")
 
 
+# Patterns for the employment type in order of precedence, with the risk rank of the first match.
+EMPLOYMENT_RISK_PATTERNS = [
+    ("%Government%", 1),
+    ("%PSU%", 1),
+    ("%MNC%", 2),
+    ("%Salaried%", 2),
+    ("%Business%", 3),
+    ("%Self%", 3),
+    ("%Contract%", 4),
+]
+EMPLOYMENT_RISK_UNMATCHED = 5
+
+
+def first_match(text: Column, patterns: Sequence[tuple[str, int]]) -> Column:
+    """The first (pattern, rank) that ``text`` matches as a struct; null if none does or the text is null.
+
+    ``%`` stands for any text, ``_`` for one character, line breaks included; all else, backslashes too, stands for itself."""
+    found = [F.when(text.like(p.replace("\\", "\\\\")), F.struct(F.lit(p).alias("pattern"), F.lit(rank).cast("int").alias("rank"))) for p, rank in patterns]
+    return F.coalesce(*found, F.lit(None).cast("struct<pattern: string, rank: int>"))
+
+
 # Asset classes that count as non-performing.
 NPA_CLASSES = ["NPA", "D1", "D2", "D3", "LOSS"]

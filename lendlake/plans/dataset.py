@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import bureau_score_band_text, exact_ratio, norm_text
 from lendlake.operators import prep
+from lendlake.plans.collections import latest_tranche_per_loan
 from lendlake.plans.current import (
     current_customers,
     current_loans,
@@ -124,30 +125,40 @@ def application_block(application: DataFrame, income: DataFrame) -> DataFrame:
     return feats.select(*own, *_doubles(feats, raw), *[norm_text(c).alias(c) for c in _APPLICATION_TEXT])
 
 
-def model_features(f: Feeds, last_month_on_book: int | None = None) -> DataFrame:
-    """One wide row per current loan: loan terms and its behavioural, bureau, cash-flow and application blocks.
-
-    With ``last_month_on_book``, behaviour counts only up to that month of a loan's life."""
-    loans = current_loans(f.loan_master).select(
+def loan_block(loan_master: DataFrame) -> DataFrame:
+    """Terms of every current loan."""
+    return current_loans(loan_master).select(
         "loan_id",
         "customer_id",
         "product_code",
         norm_text("sourcing_channel").alias("sourcing_channel"),
         "disbursement_date",
-        *_doubles(f.loan_master, ["sanction_amount", "interest_rate", "tenure_months"]),
+        *_doubles(loan_master, ["sanction_amount", "interest_rate", "tenure_months"]),
     )
-    history = f.dpd_history if last_month_on_book is None else f.dpd_history.where(F.col("mob") <= last_month_on_book)
+
+
+def behaviour_block(dpd_history: DataFrame, last_month_on_book: int | None = None) -> DataFrame:
+    """Repayment behaviour of every loan, only up to ``last_month_on_book`` of its life if that is given."""
+    history = dpd_history if last_month_on_book is None else dpd_history.where(F.col("mob") <= last_month_on_book)
     behaviour = behavioral_features(history)
-    behaviour = behaviour.select(
-        "loan_id",
-        *[F.col(c).cast("double").alias(c) for c in behaviour.columns if c != "loan_id"],
-    )
-    return (
-        loans.join(behaviour, "loan_id", "left")
-        .join(bureau_block(f.bureau_cibil), "customer_id", "left")
-        .join(statement_block(f.bank_statement), "customer_id", "left")
-        .join(application_block(f.application_form, f.income_documents), "customer_id", "left")
-    )
+    return behaviour.select("loan_id", *_doubles(behaviour, [c for c in behaviour.columns if c != "loan_id"]))
+
+
+def master_join(loans: DataFrame, behaviour: DataFrame, bureau: DataFrame, statement: DataFrame, application: DataFrame) -> DataFrame:
+    """The feature blocks of every loan and its customer side by side."""
+    wide = loans.join(behaviour, "loan_id", "left")
+    for block in (bureau, statement, application):
+        wide = wide.join(block, "customer_id", "left")
+    return wide
+
+
+def model_features(f: Feeds, last_month_on_book: int | None = None) -> DataFrame:
+    """One wide row per current loan: loan terms and its behavioural, bureau, cash-flow and application blocks.
+
+    With ``last_month_on_book``, behaviour counts only up to that month of a loan's life."""
+    return master_join(
+        loan_block(f.loan_master), behaviour_block(f.dpd_history, last_month_on_book), bureau_block(f.bureau_cibil),
+        statement_block(f.bank_statement), application_block(f.application_form, f.income_documents))
 
 
 def labelled_master(f: Feeds) -> DataFrame:
@@ -202,8 +213,9 @@ def loan360_master(f: Feeds) -> DataFrame:
     txn = prefixed(latest_txn(f.repayment_transactions).drop("load_date"), "loan_id", "txn_")
     settlement = prefixed(f.settlement_cases.drop("load_date"), "loan_id", "settle_")
     write_off = prefixed(f.write_off_data.drop("load_date"), "loan_id", "wo_")
+    tranche = prefixed(latest_tranche_per_loan(f.disbursement_details).drop("load_date"), "loan_id", "disb_")
     out = loans
-    for block in (dpd, portfolio, txn, settlement, write_off):
+    for block in (dpd, portfolio, txn, settlement, write_off, tranche):
         out = out.join(block, "loan_id", "left")
     for block in (customers, app, cibil, refresh, statement, income):
         out = out.join(block, "customer_id", "left")

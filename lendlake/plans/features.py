@@ -7,16 +7,21 @@ row-at-a-time implementation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import (
+    EMPLOYMENT_RISK_PATTERNS,
+    EMPLOYMENT_RISK_UNMATCHED,
     NPA_CLASSES,
     bool_flag,
     bool_int,
     bureau_score_band_num,
     bureau_score_band_text,
     employment_risk_rank,
+    first_match,
     flag,
     norm_text,
     ratio_round,
@@ -230,6 +235,16 @@ def application_features(application: DataFrame, income: DataFrame) -> DataFrame
     return application_feature_columns(app.join(income_verification(income), "customer_id", "left"))
 
 
+def employment_risk_rules(
+    application: DataFrame, patterns: Sequence[tuple[str, int]] = tuple(EMPLOYMENT_RISK_PATTERNS), unmatched: int = EMPLOYMENT_RISK_UNMATCHED
+) -> DataFrame:
+    """Employment risk of every application by an ordered table of (pattern, rank) that analysts can change."""
+    match = first_match(F.col("employment_type"), patterns)
+    return application.select("application_id", "employment_type", match.alias("_match")).select(
+        "application_id", "employment_type", F.col("_match.pattern").alias("matched_pattern"),
+        F.coalesce("_match.rank", F.lit(unmatched)).cast("int").alias("employment_risk_rank"))
+
+
 def income_deviation(income: DataFrame) -> DataFrame:
     """Declared-versus-verified income deviation in percent, recomputed from the two amounts."""
     declared, verified = F.col("declared_income"), F.col("verified_income")
@@ -279,6 +294,11 @@ def application_features_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return application_features(f.application_form, f.income_documents)
 
 
+def employment_risk_rules_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Employment risk rank and matching pattern per application."""
+    return employment_risk_rules(Feeds(spark, feeds_dir).application_form)
+
+
 def income_deviation_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Recomputed income deviation per verified customer."""
     return income_deviation(Feeds(spark, feeds_dir).income_documents)

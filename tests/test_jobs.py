@@ -210,8 +210,8 @@ def test_feature_view_stack_returns_the_report_jobs_rows(spark, sf001):
 
     found = views.feature_view_stack_job(spark, sf001).collect()
     assert {r["report"] for r in found} == set(views.REPORTS)
-    for name in ("npa_migration", "default_rate_by_product"):
-        rows = views.REPORTS[name](spark, sf001).select(F.to_json(F.struct("*")).alias("row")).collect()
+    for name in views.REPORTS:
+        rows = getattr(reports, f"{name}_job")(spark, sf001).select(F.to_json(F.struct("*")).alias("row")).collect()
         assert sorted(r["row"] for r in rows) == sorted(r["row"] for r in found if r["report"] == name)
     assert spark.table("v_current_loans").count() == current.current_loans(Feeds(spark, sf001).loan_master).count()
 
