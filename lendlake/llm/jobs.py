@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jaccard, metric_tree, mixing, page_text, pieces, quality, repeats, secret_scan, toxicity
+from lendlake.session import run_folder
+
+from . import jaccard, metric_tree, mixing, page_text, pieces, quality, repeats, secret_scan, toxicity, web_archive
 from .common import sha256, table
 
 
@@ -84,3 +86,10 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return page_text.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, read them back, and tell how each was recorded."""
+    path = run_folder(spark, "web-archive")
+    web_archive.write_archives(table(spark, folder, "pages").withColumn("payload", F.encode("html", "UTF-8")), path)
+    return web_archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
