@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.session import run_folder
 
-from . import jaccard, metric_tree, mixing, page_text, pieces, quality, repeats, secret_scan, toxicity, web_archive
+from . import collocations, jaccard, metric_tree, mixing, page_text, pieces, quality, repeats, secret_scan, toxicity, web_archive
 from .common import sha256, table
 
 
@@ -93,3 +93,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "web-archive")
     web_archive.write_archives(table(spark, folder, "pages").withColumn("payload", F.encode("html", "UTF-8")), path)
     return web_archive.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest two thousand phrases of every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
