@@ -24,10 +24,11 @@ from lendlake.session import checkpointed
 
 LONGEST = 4
 #: Text in a chunk, and text whose fingerprints one task adds up.
-CHUNK_BYTES, PART_BYTES = 8 << 20, 32 << 20
-WINDOW_WORDS = 250_000
-#: Bits of a fingerprint that are shuffled; those above them number its part.
-KEY_BITS, KEY_BYTES = 40, 5
+CHUNK_BYTES, PART_BYTES = 4 << 20, 32 << 20
+WINDOW_WORDS = 60_000
+#: Bits of a fingerprint that are shuffled; those above them number its part.  There are more parts the more
+#: text there is, so that one in some hundred possible keys of a part is taken at most, at every size.
+KEY_BITS = 32
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -61,8 +62,8 @@ def powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(found, dtype=np.uint64)
 
 
-def sequences(texts: Sequence[str], seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Every sequence of up to ``LONGEST`` words within a piece: bytes, starts, ends and fingerprints, in windows of words."""
+def sequences(texts: Sequence[str], seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every sequence of up to ``LONGEST`` words within a piece: number of words, bytes, starts, ends and fingerprints, in windows of words."""
     text, start, end, piece = words_of(texts)
     for a in range(0, len(start), WINDOW_WORDS):
         b = min(a + WINDOW_WORDS, len(start))
@@ -79,7 +80,7 @@ def sequences(texts: Sequence[str], seed: int) -> Iterator[tuple[np.ndarray, np.
                 s, e = first[whole], stop[whole + n - 1]
                 h = (sums[e] - sums[s]) * powers(INVERSE, size)[s] ^ np.uint64(seed)
                 h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-                yield part, s, e, h ^ h >> np.uint64(32)
+                yield n, part, s, e, h ^ h >> np.uint64(32)
 
 
 def by_language(chunk: pa.Table) -> Iterator[tuple[str, int, list[str]]]:
@@ -91,16 +92,6 @@ def by_language(chunk: pa.Table) -> Iterator[tuple[str, int, list[str]]]:
         yield lang, zlib.crc32(lang.encode()) * 0x100000001, found
 
 
-def packed(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]).tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    keys = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
-    keys[:, :KEY_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
-    return keys.view("<u8").ravel()
-
-
 def contains(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of ``keys`` are among the sorted ``known`` ones."""
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), bool)
@@ -149,32 +140,37 @@ def phrase_counts(docs: DataFrame, least: int, chunk_bytes: int = CHUNK_BYTES) -
     def fingerprints(key: tuple, table: pa.Table) -> pa.Table:
         """Fingerprints of a chunk and their counts, one row per part."""
         found = [h >> cut for _, seed, texts in by_language(table) for *_, h in sequences(texts, seed)]
-        keys, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-        n = np.minimum(n, least).astype(count_type)
+        keys = np.concatenate([np.zeros(0, np.uint64), *found])
+        del found
+        keys.sort()
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        n = np.minimum(np.diff(first, append=len(keys)), least).astype(count_type)
+        keys = keys[first]
         ends = np.searchsorted(keys, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(KEY_BITS))
-        rows = [(i, packed(k & low), c.tobytes()) for i, (k, c) in enumerate(zip(np.split(keys, ends), np.split(n, ends))) if len(k)]
+        rows = [(i, (k & low).astype("<u4").tobytes(), c.tobytes()) for i, (k, c) in enumerate(zip(np.split(keys, ends), np.split(n, ends))) if len(k)]
         part, k, c = zip(*rows) if rows else ((), (), ())
         return pa.table({"part": pa.array(part, pa.int32()), "chunk": pa.array([key[0].as_py()] * len(part), pa.int64()), "keys": pa.array(k, pa.binary()), "counts": pa.array(c, pa.binary())})
 
     def frequent(table: pa.Table) -> pa.Table:
         """For each chunk, its fingerprints of this part that are frequent in all chunks together."""
-        keys = [unpacked(x.as_py()) for x in table["keys"]]
+        keys = [np.frombuffer(x.as_py(), "<u4") for x in table["keys"]]
         n = np.concatenate([np.frombuffer(x.as_py(), count_type) for x in table["counts"]]).astype(np.uint64)
-        bits = np.uint64(64 - KEY_BITS)
-        both = np.sort(np.concatenate(keys) << bits | n)
-        first = np.flatnonzero(np.diff(both >> bits, prepend=np.uint64(1 << KEY_BITS)))
-        known = (both >> bits)[first][np.add.reduceat(both & np.uint64((1 << int(bits)) - 1), first) >= least]
-        return pa.table({"chunk": table["chunk"], "part": table["part"], "keys": pa.array([packed(k[contains(known, k)]) for k in keys], pa.binary())})
+        both = np.concatenate(keys).astype(np.uint64) << np.uint64(KEY_BITS) | n  # one sort for keys and their counts
+        both.sort()
+        keys_of = (both >> np.uint64(KEY_BITS)).astype(np.uint32)
+        first = np.flatnonzero(np.diff(keys_of, prepend=~keys_of[:1]))
+        known = keys_of[first][np.add.reduceat(both & low, first) >= least]
+        return pa.table({"chunk": table["chunk"], "part": table["part"], "keys": pa.array([k[contains(known, k)].tobytes() for k in keys], pa.binary())})
 
     def phrases(table: pa.Table, wanted: pa.Table) -> pa.Table:
         """Texts and counts of a chunk's phrases whose fingerprints are frequent."""
-        known = [np.uint64(p << KEY_BITS) | unpacked(k) for p, k in zip(wanted["part"].to_pylist(), wanted["keys"].to_pylist())]
+        known = [np.uint64(p << KEY_BITS) | np.frombuffer(k, "<u4") for p, k in zip(wanted["part"].to_pylist(), wanted["keys"].to_pylist())]
         known = np.sort(np.concatenate(known or [np.zeros(0, np.uint64)]))
         found: dict[str, Counter[str]] = {}
         for lang, seed, texts in by_language(table):
             counts = found.setdefault(lang, Counter())
-            counts[""] = len(words_of(texts)[1])
-            for text, start, end, h in sequences(texts, seed):
+            for n, text, start, end, h in sequences(texts, seed):
+                counts[""] += len(h) if n == 1 else 0
                 hit = contains(known, h >> cut)
                 counts.update(counted(text, start[hit], end[hit], h[hit]))
         rows = [(lang, phrase, n) for lang, counts in found.items() for phrase, n in counts.items()]
