@@ -42,14 +42,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def likely_in(df: DataFrame, ids: DataFrame, column: str, buckets: int = 256) -> DataFrame:
-    """Rows of ``df`` whose ``column`` may be in ``ids``; a join behind it then shuffles fewer.
+def mark_likely(df: DataFrame, ids: DataFrame, column: str, mark: str, buckets: int = 256) -> DataFrame:
+    """``df`` with the boolean ``mark``: whether ``column`` may be in ``ids``; it surely isn't where that is false.
 
     The ids are hashed into ``buckets`` bitmaps of 32,768 bits, 1 MB in all for any number of ids.
-    No row whose id is there is lost; the more ids, the more others stay."""
+    The more ids, the more others are marked too."""
     place = F.pmod(F.xxhash64(column, F.lit(1)), F.lit(buckets * 32768))
     bucket, bit = F.floor(place / 32768).cast("int"), place % 32768
     maps = ids.select(bucket.alias("_bucket"), bit.alias("_bit")).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    kept = df.withColumn("_bucket", bucket).join(F.broadcast(maps), "_bucket")
-    return kept.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(df.columns)
+    marked = df.withColumn("_bucket", bucket).join(F.broadcast(maps), "_bucket", "left")
+    return marked.select(*df.columns, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)).alias(mark))
+
+
+def likely_in(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be in ``ids``; a join behind it then shuffles fewer.
+
+    No row whose id is there is lost."""
+    return mark_likely(df, ids, column, "_likely").where("_likely").select(df.columns)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.session import run_folder
+from lendlake.session import checkpointed, run_folder
 
 from . import collocations, jaccard, metric_tree, mixing, page_text, pieces, quality, repeats, secret_scan, toxicity, web_archive
 from .common import sha256, table
@@ -58,9 +58,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out & F.col("label").isNotNull())
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(checkpointed(toxicity.sampled(docs, labels)))
     scored = toxicity.score(docs, model).withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"))
 

@@ -126,6 +126,13 @@ def best_model(seen: Sequence[tuple[str | None, int]], unseen: Sequence[tuple[st
     return best
 
 
+def sampled(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC, ordinary: int = SAMPLE_ORDINARY) -> DataFrame:
+    """At most ``toxic`` and ``ordinary`` documents with their label, chosen from ``labels`` (doc_id, label) before any text is read."""
+    order = F.xxhash64("doc_id")
+    one, other = (labels.where(F.col("label") == label).orderBy(order, "doc_id").limit(most) for label, most in ((1, toxic), (0, ordinary)))
+    return docs.select("doc_id", "text").join(F.broadcast(one.union(other).select("doc_id", "label")), "doc_id")
+
+
 def fit(labelled: DataFrame, toxic: int = SAMPLE_TOXIC, ordinary: int = SAMPLE_ORDINARY) -> tuple[bytes, bytes, float]:
     """Dictionaries and threshold from at most ``toxic`` and ``ordinary`` rows of doc_id, text, label.
 
