@@ -14,8 +14,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lendlake.llm import jaccard, mixing, pieces, quality, secret_scan
-from lendlake.llm.common import table
-from lendlake.session import run_folder
+from lendlake.llm.common import mark_likely, table
+from lendlake.session import checkpointed, run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,10 +30,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows that repeat an id are one document: the row with the smallest text stays, ties broken by
     the other columns.  Documents without an id can't be told apart by it; all of them stay."""
     linked = jaccard.similar_documents(docs.where("doc_id is not null"))
-    first = docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    extra = checkpointed(linked.where("doc_id <> component_id").select("doc_id"))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only documents that may be in question move; all others stay where they are.
+    marked = mark_likely(docs, extra.union(repeated), "doc_id", "_unsure")
+    unsure = marked.where("_unsure and doc_id is not null").select(docs.columns).join(extra, "doc_id", "left_anti").select(docs.columns)
     order = W.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last(), *(x for x in docs.columns if x not in ("doc_id", "text")))
-    first = first.withColumn("_place", F.row_number().over(order)).where("_place = 1").select(docs.columns)
-    return first.union(docs.where("doc_id is null"))
+    first = unsure.withColumn("_place", F.row_number().over(order)).where("_place = 1").select(docs.columns)
+    return first.union(marked.where("not _unsure or doc_id is null").select(docs.columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
