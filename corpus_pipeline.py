@@ -30,7 +30,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows that repeat an id are one document: the row with the smallest text stays, ties broken by
     the other columns.  Documents without an id can't be told apart by it; all of them stay."""
     linked = jaccard.similar_documents(docs.where("doc_id is not null"))
-    extra = checkpointed(linked.where("doc_id <> component_id").select("doc_id"))
+    extra = linked.groupBy("doc_id").agg(F.bool_and(F.expr("doc_id <> component_id")).alias("extra"))
+    extra = checkpointed(extra.where("extra").select("doc_id"))
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     # Only documents that may be in question move; all others stay where they are.
     marked = mark_likely(docs, extra.union(repeated), "doc_id", "_unsure")
