@@ -14,7 +14,7 @@ from lendlake.sources.schemas import FEEDS
 
 def duck(feeds_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for feed in FEEDS:
+    for feed in (*FEEDS, "score_runs"):
         con.sql(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{os.path.join(feeds_dir, feed)}.parquet')")
     return con
 
