@@ -11,7 +11,8 @@ its ``SEED_BYTES``-byte substrings.  Equal windows have equal least hashes, so
 
 Hashes only decide what meets; equality is decided on bytes (and for whole runs on 64-bit hashes
 of runs that already share a seed).  Null texts count as empty, texts shorter than a window never
-repeat, and matches never cross documents.
+repeat, and matches never cross documents.  Every row is a document of its own, also where ids are
+null or repeat: rows are told by id and text, and rows equal in both are copies of each other.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SEED_BYTES = 100
 SPREAD = LENGTH - SEED_BYTES + 1
 #: Bytes that the quicksort compares before the tries take over.
 SHALLOW = 24
+#: Columns that tell documents apart.
+KEY = ["id", "mark"]
 #: Long texts are hashed in parts of so many windows.
 PART = 1 << 20
 
@@ -89,6 +92,12 @@ def runs(data: bytes, powers: Powers) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found, strict=True))) if found else tuple(np.array([], t) for t in (np.uint64, np.uint64, np.int64, np.int64, bool))
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """doc_id and text with ``id`` and ``mark``, never null, which differ for rows that differ."""
+    mark = F.xxhash64(F.col("doc_id").isNull(), "text")
+    return docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), mark.alias("mark"))
+
+
 def all_runs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -97,11 +106,12 @@ def all_runs(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 512)
                 made = [runs((x.as_py() or "").encode(), powers) for x in part.column("text")]
                 seed, whole, start, length, again = map(np.concatenate, zip(*made, strict=True))
-                ids = part.column("doc_id").take(pa.array(np.repeat(np.arange(len(made)), [len(x[0]) for x in made])))
-                columns = [pa.array(seed.view(np.int64)), pa.array(whole.view(np.int64)), ids, pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32)), pa.array(again)]
-                yield pa.RecordBatch.from_arrays(columns, ["seed", "whole", "doc_id", "start", "length", "again"])
+                row = pa.array(np.repeat(np.arange(len(made)), [len(x[0]) for x in made]))
+                ids = [part.column(x).take(row) for x in KEY]
+                columns = [pa.array(seed.view(np.int64)), pa.array(whole.view(np.int64)), *ids, pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32)), pa.array(again)]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "whole", *KEY, "start", "length", "again"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "seed long, whole long, doc_id long, start int, length int, again boolean")
+    return docs.select(*KEY, "text").mapInArrow(run, "seed long, whole long, id long, mark long, start int, length int, again boolean")
 
 
 def blind_trie(data: bytes, starts: list[int]) -> list[list[int]]:
@@ -168,7 +178,7 @@ def repeated(data: bytes, starts: np.ndarray) -> np.ndarray:
 
 
 def sort_runs(rows: pa.Table) -> pa.Table:
-    """Per run that stands once: doc_id and the bytes from its first to its last repeated window.
+    """Per run that stands once: its document and the bytes from its first to its last repeated window.
 
     Repeated windows of a run start less than a window apart, so they cover all bytes between."""
     texts = rows.column("text").to_pylist()
@@ -182,42 +192,43 @@ def sort_runs(rows: pa.Table) -> pa.Table:
     one, first = np.unique(run, return_index=True)
     last = np.append(first[1:], len(run))[: len(one)] - 1
     start = rows.column("start").to_numpy()[one]
-    made = pa.table([rows.column("doc_id").take(pa.array(one)), pa.array((start + inside[first]).astype(np.int32)), pa.array((start + inside[last] + LENGTH).astype(np.int32))], ["doc_id", "start", "end"])
+    made = pa.table([*(rows.column(x).take(pa.array(one)) for x in KEY), pa.array((start + inside[first]).astype(np.int32)), pa.array((start + inside[last] + LENGTH).astype(np.int32))], [*KEY, "start", "end"])
     return made.filter(rows.column("single").take(pa.array(one)))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, start and end (exclusive) of stretches of repeated bytes; they may overlap."""
+    """id, mark, start and end (exclusive) of stretches of repeated bytes; they may overlap."""
     by_seed, by_text = W.partitionBy("seed"), W.partitionBy("seed", "whole")
-    filed = all_runs(docs).repartition("seed").withColumns({"copies": F.count("*").over(by_text), "first": F.row_number().over(by_text.orderBy("doc_id", "start")) == 1})
+    filed = all_runs(docs).repartition("seed").withColumns({"copies": F.count("*").over(by_text), "first": F.row_number().over(by_text.orderBy(*KEY, "start")) == 1})
     filed = filed.withColumn("mixed", (F.min("whole").over(by_seed) < F.max("whole").over(by_seed)) & (F.min("copies").over(by_seed) == 1) | F.max("again").over(by_seed))
     filed = filed.where("copies > 1 or mixed")
     # Every run of a mixed seed is sorted once, in the place where it first stands.
     place = F.struct("start", "length", "seed", (F.col("copies") == 1).alias("single"))
-    per_doc = filed.groupBy("doc_id").agg(
+    per_doc = filed.groupBy(*KEY).agg(
         F.collect_list(F.when(F.col("mixed") & F.col("first"), place)).alias("sorted"),
         F.collect_list(F.when(F.col("copies") > 1, F.struct("start", (F.col("start") + F.col("length") + LENGTH - 1).alias("end")))).alias("whole"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, places in zip(*(batch.column(x) for x in ("doc_id", "text", "sorted")), strict=True):
+            for doc, mark, text, places in zip(*(batch.column(x) for x in (*KEY, "text", "sorted")), strict=True):
                 if places.is_valid and len(places):
                     data = text.as_py().encode()
-                    out += [(x["seed"], doc.as_py(), x["start"], x["single"], data[x["start"] : x["start"] + x["length"] + LENGTH - 1]) for x in places.as_py()]
+                    out += [(x["seed"], doc.as_py(), mark.as_py(), x["start"], x["single"], data[x["start"] : x["start"] + x["length"] + LENGTH - 1]) for x in places.as_py()]
             if out:
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out, strict=True), types)), ["seed", "doc_id", "start", "single", "text"])
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out, strict=True), types)), ["seed", *KEY, "start", "single", "text"])
 
-    texts = docs.select("doc_id", "text").join(per_doc.select("doc_id", "sorted"), "doc_id", "left").mapInArrow(cut, "seed long, doc_id long, start int, single boolean, text binary")
+    texts = docs.select(*KEY, "text").join(per_doc.select(*KEY, "sorted"), KEY, "left").mapInArrow(cut, "seed long, id long, mark long, start int, single boolean, text binary")
     parts = 8 * shuffle_partitions(docs.sparkSession)
-    partly = texts.groupBy(F.pmod("seed", F.lit(parts)).alias("part")).applyInArrow(sort_runs, "doc_id long, start int, end int")
-    return partly.union(per_doc.select("doc_id", F.explode("whole").alias("x")).select("doc_id", "x.*"))
+    partly = texts.groupBy(F.pmod("seed", F.lit(parts)).alias("part")).applyInArrow(sort_runs, "id long, mark long, start int, end int")
+    return partly.union(per_doc.select(*KEY, F.explode("whole").alias("x")).select(*KEY, "x.*"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, ``n_bytes``, ``spans`` (removed stretches, merged) and ``kept``, the bytes that stay."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
+    rows = told_apart(docs)
+    spans = repeated_spans(rows).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,4 +250,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
     schema = "doc_id long, n_bytes long, spans array<struct<start int, end int>>, kept binary"
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(remove, schema)
+    return rows.join(spans, KEY, "left").select("doc_id", "text", "found").mapInArrow(remove, schema)

@@ -53,6 +53,15 @@ def test_repeats_equal_brute_force(docs):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_in_rows_without_or_with_the_same_id(spark):
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=300))
+    alone = "".join(random.Random(6).choices("abcdefgh ", k=700))
+    rows = [(None, "x" + passage), (None, passage + "yy"), (0, "zzz" + passage), (7, alone), (7, passage + "7"), (8, alone[:250]), (8, alone[:250]), (9, None), (9, "short")]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((x.doc_id or -1, bytes(x.kept)) for x in found)
+    assert kept == sorted([(-1, b"x"), (-1, b"yy"), (-1, b"zzz"), (7, alone[250:].encode()), (7, b"7"), (8, b""), (8, b""), (9, b""), (9, b"short")])
+
+
 def test_runs_of_a_passage_are_told_alike_at_any_place():
     passage = random.Random(3).randbytes(2000)
     found = [{(seed, whole) for seed, whole, *_ in zip(*repeats.runs(bytes(n) + passage, repeats.Powers()), strict=True)} for n in (0, 37, 1111)]
