@@ -219,7 +219,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out, strict=True), types)), ["seed", *KEY, "start", "single", "text"])
 
-    texts = docs.select(*KEY, "text").join(per_doc.select(*KEY, "sorted"), KEY, "left").mapInArrow(cut, "seed long, id long, mark long, start int, single boolean, text binary")
+    # With all columns kept, this join and the one in ``without_repeats`` share one shuffle of the texts.
+    texts = docs.join(per_doc.select(*KEY, "sorted"), KEY, "left").mapInArrow(cut, "seed long, id long, mark long, start int, single boolean, text binary")
     parts = 8 * shuffle_partitions(docs.sparkSession)
     partly = texts.groupBy(F.pmod("seed", F.lit(parts)).alias("part")).applyInArrow(sort_runs, "id long, mark long, start int, end int")
     return partly.union(per_doc.select(*KEY, F.explode("whole").alias("x")).select(*KEY, "x.*"))
