@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import norm_text, pct
 from lendlake.session import run_folder
-from lendlake.streaming.feeds import feed_stream
+from lendlake.streaming.feeds import feed_stream, state_on_disk
 
 
 def bounce_counts(transactions: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def with_rate(counts: DataFrame) -> DataFrame:
 
 
 def run_bounce_monitor(spark: SparkSession, feeds_dir: str, out_dir: str | None = None,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Run the monitor over every delivered file and return the result table.
 
     ``out_dir`` holds the result table and the checkpoint; pass the same folder to resume.
@@ -52,15 +52,16 @@ def run_bounce_monitor(spark: SparkSession, feeds_dir: str, out_dir: str | None
         # complete mode hands over every (month, mode) group; the table is replaced as a whole
         with_rate(batch).write.mode("overwrite").parquet(table)
 
-    query = (
-        bounce_counts(stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", os.path.join(base, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with state_on_disk(spark):
+        query = (
+            bounce_counts(stream)
+            .writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", os.path.join(base, "_checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.parquet(table)
 
 
