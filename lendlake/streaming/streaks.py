@@ -72,7 +72,7 @@ def newest_streaks(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.parquet(f"{folder}/{done[-1]}") if done else None
 
 
-def run_streak_monitor(spark: SparkSession, feeds_dir: str, out_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def run_streak_monitor(spark: SparkSession, feeds_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Run the monitor over every delivered file and return the current streaks.
 
     ``out_dir`` holds the tables and the checkpoint; pass the same folder to resume.  A batch that is

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 
 from lendlake.streaming.feeds import STATE_STORE
 from lendlake.streaming.repayments import run_bounce_monitor
+from lendlake.streaming.streaks import run_streak_monitor
 
 from made_up_feeds import rows
 
@@ -35,3 +36,11 @@ def test_bounce_monitor_takes_a_backlog_in_one_batch(spark, tmp_path):
     assert found(run_bounce_monitor(spark, feeds, out)) == [(5, 15)] and batches(out) == 2
     assert spark.conf.get(STATE_STORE, None) is None
     assert any(x.endswith(".zip") for _, _, names in os.walk(f"{out}/_checkpoint/state") for x in names)  # kept by RocksDB
+
+
+def test_streak_monitor_takes_a_backlog_in_one_batch(spark, tmp_path):
+    feeds, out, by_file = (str(tmp_path / x) for x in ("feeds", "out", "by_file"))
+    found = lambda df: [(r.first_txn_id, r.bounces, r.bounced_amount) for r in df.collect()]
+    deliver(spark, feeds, "repayment_transactions", payments(1, 4), payments(2, 4), payments(3))
+    assert found(run_streak_monitor(spark, feeds, out)) == [(1, 4, 10)] and batches(out) == 1
+    assert found(run_streak_monitor(spark, feeds, by_file, files_per_batch=1)) == [(1, 4, 10)] and batches(by_file) == 3
