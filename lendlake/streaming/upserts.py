@@ -25,7 +25,7 @@ def merge_feed_incrementally(
     feed: str,
     keys: Sequence[str],
     out_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply every delivery file of ``feed`` to its current table and return the current table.
 

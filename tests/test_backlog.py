@@ -7,6 +7,7 @@ from decimal import Decimal as D
 from lendlake.streaming.feeds import STATE_STORE
 from lendlake.streaming.repayments import run_bounce_monitor
 from lendlake.streaming.streaks import run_streak_monitor
+from lendlake.streaming.upserts import merge_feed_incrementally
 
 from made_up_feeds import rows
 
@@ -44,3 +45,13 @@ def test_streak_monitor_takes_a_backlog_in_one_batch(spark, tmp_path):
     deliver(spark, feeds, "repayment_transactions", payments(1, 4), payments(2, 4), payments(3))
     assert found(run_streak_monitor(spark, feeds, out)) == [(1, 4, 10)] and batches(out) == 1
     assert found(run_streak_monitor(spark, feeds, by_file, files_per_batch=1)) == [(1, 4, 10)] and batches(by_file) == 3
+
+
+def test_upsert_takes_a_backlog_in_one_batch(spark, tmp_path):
+    feeds, out = str(tmp_path / "feeds"), str(tmp_path / "out")
+    version = lambda dpd, day: [dict(loan_id=1, month_end_date=DAY, dpd=dpd, load_date=dt.date(2024, 2, day))]
+    merged = lambda: [r.dpd for r in merge_feed_incrementally(spark, feeds, "dpd_history", ["loan_id", "month_end_date"], out).collect()]
+    deliver(spark, feeds, "dpd_history", version(5, 1), version(30, 3), version(9, 2))
+    assert merged() == [30] and batches(out) == 1
+    deliver(spark, feeds, "dpd_history", version(60, 4))
+    assert merged() == [60] and batches(out) == 2
