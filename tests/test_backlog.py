@@ -4,6 +4,9 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from lendlake.streaming import applications
 from lendlake.streaming.feeds import STATE_STORE
 from lendlake.streaming.repayments import run_bounce_monitor
 from lendlake.streaming.streaks import run_streak_monitor
@@ -55,3 +58,16 @@ def test_upsert_takes_a_backlog_in_one_batch(spark, tmp_path):
     assert merged() == [30] and batches(out) == 1
     deliver(spark, feeds, "dpd_history", version(60, 4))
     assert merged() == [60] and batches(out) == 2
+
+
+def test_application_scoring_takes_a_backlog_in_one_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(applications, "ensure_models", lambda *_: "")
+    monkeypatch.setattr(applications, "load_gbm", lambda *_: (None, []))
+    monkeypatch.setattr(applications, "score_with_gbm", lambda model, features, df, keep: df.select(*keep, F.lit(0.5).alias("pd")))
+    feeds, out = str(tmp_path / "feeds"), str(tmp_path / "out")
+    sent = lambda *ids: [dict(application_id=i, customer_id=i, application_date=DAY, load_date=DAY) for i in ids]
+    deliver(spark, feeds, "income_documents", [])
+    deliver(spark, feeds, "bureau_cibil", [])
+    deliver(spark, feeds, "application_form", sent(1, 2), sent(2, 3), sent(4))
+    assert [(r.applications, r.avg_pd) for r in applications.run_application_scoring(spark, feeds, out).collect()] == [(4, 0.5)]
+    assert batches(out) == 1
