@@ -12,7 +12,7 @@ from lendlake.sources.catalog import Feeds
 from lendlake.sources.schemas import schema_of
 
 LOAN_MONTH = ["loan_id", "month_end_date"]
-MONEY = "decimal(28,2)"
+AMOUNT, MONEY = "decimal(18,2)", "decimal(28,2)"  # one amount, and sums
 
 
 def month_end_reconciliation(dpd_history: DataFrame, portfolio: DataFrame, write_off: DataFrame) -> DataFrame:
@@ -52,14 +52,15 @@ def payment_allocation(dpd_history: DataFrame, transactions: DataFrame) -> DataF
     Payments settle the oldest instalment first, so an instalment is settled once the loan's payments
     so far reach its instalments so far.  Both running totals come from one pass over the loan's
     days.  Payments are summed per loan and day before that: a pooled account with many payments
-    brings one row per day to its task.
+    brings one row per day to its task.  Both sorts hold a task's rows in memory, so a row takes only
+    what is still needed from one to the other.
     """
     due = current_dpd(dpd_history).where("emi_due > 0").select(
-        "loan_id", F.col("month_end_date").alias("day"), F.col("emi_due").cast(MONEY).alias("due"), F.lit(None).cast(MONEY).alias("paid"), F.col("dpd").alias("reported_dpd"))
+        "loan_id", F.col("month_end_date").alias("day"), F.col("emi_due").cast(AMOUNT).alias("due"), F.lit(None).cast(MONEY).alias("paid"), F.col("dpd").alias("reported_dpd"))
     good = (F.upper(F.trim("txn_type")) == "EMI") & ~F.coalesce("bounce_flag", F.lit(False)) & F.col("txn_date").isNotNull() & (F.col("txn_amount") > 0)
     once = transactions.where(good).groupBy("txn_id").agg(F.first(F.struct("loan_id", "txn_date", "txn_amount")).alias("t"))
     paid = once.groupBy("t.loan_id", F.col("t.txn_date").alias("day")).agg(F.sum("t.txn_amount").cast(MONEY).alias("paid"))
-    events = due.union(paid.select("loan_id", "day", F.lit(None).cast(MONEY), "paid", F.lit(None).cast("int")))
+    events = due.union(paid.select("loan_id", "day", F.lit(None).cast(AMOUNT), "paid", F.lit(None).cast("int")))
 
     loan = Window.partitionBy("loan_id")
     by_day = loan.orderBy("day")  # a range frame: payments of the due date count
@@ -72,14 +73,14 @@ def payment_allocation(dpd_history: DataFrame, transactions: DataFrame) -> DataF
     mark = lambda kind, amount: F.struct(F.lit(kind).alias("kind"), F.col(amount).alias("amount"))
     marks = F.when(F.col("due").isNull(), F.array(mark(paid_up, "paid_so_far"))).otherwise(
         F.array(mark(instalment, "due_so_far"), mark(month_end, "paid_so_far")))
-    down = loan.orderBy(F.col("mark.amount").desc(), "mark.kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earliest = lambda kind: F.min(F.when(F.col("mark.kind") == kind, F.col("day"))).over(down)
-    found = ledger.withColumn("mark", F.explode(marks)).select(
-        "*", earliest(paid_up).alias("settled"), earliest(instalment).alias("oldest")).where(F.col("mark.kind") != paid_up)
-    of = lambda kind, name: F.max(F.when(F.col("mark.kind") == kind, F.col(name)))
-    settled_part = F.greatest(F.lit(0), F.least(F.col("due"), F.col("paid_in_all") - F.col("due_so_far") + F.col("due")))
+    settled_part = F.greatest(F.lit(0), F.least(F.col("due"), F.col("paid_in_all") - F.col("due_so_far") + F.col("due"))).cast(AMOUNT)
+    down = loan.orderBy(F.col("amount").desc(), "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earliest = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("day"))).over(down)
+    found = ledger.select("loan_id", "day", "due", settled_part.alias("settled_part"), "reported_dpd", F.inline(marks)).select(
+        "*", earliest(paid_up).alias("settled"), earliest(instalment).alias("oldest")).where(F.col("kind") != paid_up)
+    of = lambda kind, name: F.max(F.when(F.col("kind") == kind, F.col(name)))
     return found.groupBy("loan_id", F.col("day").alias("month_end_date")).agg(
-        F.max("due").cast("decimal(18,2)").alias("emi_due"), F.max(settled_part).cast("decimal(18,2)").alias("paid_amount"),
+        F.max("due").alias("emi_due"), F.max("settled_part").alias("paid_amount"),
         of(instalment, "settled").alias("settled_date"), F.max("reported_dpd").alias("reported_dpd"),
         F.greatest(F.lit(0), F.coalesce(F.datediff("month_end_date", of(month_end, "oldest")), F.lit(0))).alias("ledger_dpd"))
 

@@ -24,6 +24,16 @@ def test_payments_settle_the_oldest_instalment_first(spark):
         (2, 1): (0, None, 0), (2, 2): (0, None, 29), (2, 3): (0, None, 60)}
 
 
+def test_payments_are_sorted_again_without_their_running_totals(spark):
+    plan = audit.payment_allocation(rows(spark, "dpd_history"), rows(spark, "repayment_transactions"))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    while plan.nodeName() == "Window":
+        plan = plan.children().head()
+    sorted_again = {plan.output().apply(i).name() for i in range(plan.output().size())}
+    assert "settled_part" in sorted_again and sorted_again.isdisjoint({"mark", "paid", "due_so_far", "paid_so_far", "paid_in_all"})
+
+
 def test_feeds_without_a_common_month_have_no_breaks(spark):
     month = dict(loan_id=1, month_end_date=end(1), load_date=end(1))
     history, write_off = rows(spark, "dpd_history", month), rows(spark, "write_off_data")
