@@ -38,16 +38,22 @@ def converted(text: Column, kind: T.DataType) -> Column:
     may not have more places than the type, and dates are calendar dates written yyyy-MM-dd."""
     if isinstance(kind, T.StringType):
         return text
+    if isinstance(kind, T.BooleanType):
+        bare = F.lower(F.regexp_replace(text, OUTER_SPACE, ""))
+        return F.when(bare == "true", True).when(bare == "false", False)
+    if isinstance(kind, T.IntegralType):
+        form = "[+-]?[0-9]+"
+    elif isinstance(kind, T.DecimalType):
+        form = rf"[+-]?[0-9]+(\.[0-9]{{0,{kind.scale}}}0*)?"
+    elif isinstance(kind, T.DateType):
+        form = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    else:
+        raise TypeError(f"no text form for {kind.simpleString()}")
+    # Most values have the plain form and need no replacement, which costs more than all else here.
     bare = F.regexp_replace(text, OUTER_SPACE, "")
     if isinstance(kind, T.IntegralType):
-        return F.when(bare.rlike(r"^[+-]?[0-9]+(\.0)?$"), F.regexp_replace(bare, r"\.0$", "").try_cast(kind))
-    if isinstance(kind, T.DecimalType):
-        return F.when(bare.rlike(rf"^[+-]?[0-9]+(\.[0-9]{{0,{kind.scale}}}0*)?$"), bare.try_cast(kind))
-    if isinstance(kind, T.DateType):
-        return F.when(bare.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), bare.try_cast(kind))
-    if isinstance(kind, T.BooleanType):
-        return F.when(F.lower(bare) == "true", True).when(F.lower(bare) == "false", False)
-    raise TypeError(f"no text form for {kind.simpleString()}")
+        bare = F.regexp_replace(bare, r"(?<=[0-9])\.0$", "")
+    return F.coalesce(F.when(text.rlike(rf"^{form}\z"), text.try_cast(kind)), F.when(bare.rlike(f"^{form}$"), bare.try_cast(kind)))
 
 
 def strictly_typed(lines: DataFrame, schema: T.StructType) -> DataFrame:
@@ -61,7 +67,7 @@ def strictly_typed(lines: DataFrame, schema: T.StructType) -> DataFrame:
         text = F.col(f.name)
         made = converted(text, f.dataType)
         stop = F.raise_error(F.concat(F.lit(f"{f.name} is not {f.dataType.simpleString()}: "), text)).cast(f.dataType)
-        return made if isinstance(f.dataType, T.StringType) else F.when(text.isNotNull() & made.isNull(), stop).otherwise(made)
+        return made if isinstance(f.dataType, T.StringType) else F.coalesce(made, F.when(text.isNotNull(), stop))
 
     return lines.select(*(value(f).alias(f.name) for f in schema.fields))
 

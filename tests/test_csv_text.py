@@ -56,3 +56,10 @@ def test_differences_count_repeated_rows(spark):
     left, right = make([(1, None), (1, None), (1, None), (2, ""), (3, "x")]), make([(1, None), (2, None), (3, "x"), (3, "x")])
     assert tuple(table_differences(left, right, "t").first()) == ("t", 5, 3, 4, 3, 2, False)
     assert tuple(table_differences(left.limit(0), right.limit(0), "t").first()) == ("t", 0, 0, 0, 0, 0, True)
+
+
+def test_strict_typing_converts_each_value_once(spark):
+    lines = spark.createDataFrame([("2024-01-31",), (" 2024-02-29 ",), (None,)], "day string")
+    typed = strictly_typed(lines, StructType.fromDDL("day date"))
+    assert [str(row.day) for row in typed.collect()] == ["2024-01-31", "2024-02-29", "None"]
+    assert typed._jdf.queryExecution().analyzed().toString().count("regexp_replace") <= 2
