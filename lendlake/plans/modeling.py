@@ -191,11 +191,13 @@ def cross_validated_auc(train: DataFrame, features: list[str], k: int = CV_FOLDS
     return sum(aucs) / len(aucs) if aucs else None
 
 
-def ensure_models(spark: SparkSession, feeds_dir: str, cv: bool = False) -> str:
-    """The model folder of a feeds folder, training and saving the models first when absent."""
+def ensure_models(spark: SparkSession, feeds_dir: str, cv: bool = False, table: DataFrame | None = None) -> str:
+    """The model folder of a feeds folder, training and saving the models first when absent.
+
+    ``table`` is the modelling table of that folder, if the caller has built it already."""
     folder = model_folder(spark, feeds_dir)
     if not _exists(spark, os.path.join(folder, "metrics", "_SUCCESS")):
-        train_pd_models(spark, build_model_dataset(Feeds(spark, feeds_dir)), folder, cv=cv)
+        train_pd_models(spark, build_model_dataset(Feeds(spark, feeds_dir)) if table is None else table, folder, cv=cv)
     return folder
 
 
@@ -272,9 +274,9 @@ def model_save_load_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def validate_pd_model_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Validation record of the saved boosted trees on its test split: AUC, KS, confusion, lift."""
-    folder = ensure_models(spark, feeds_dir)
-    model, features = load_gbm(spark, folder)
     table = build_model_dataset(Feeds(spark, feeds_dir))
+    folder = ensure_models(spark, feeds_dir, table=table)
+    model, features = load_gbm(spark, folder)
     split = spark.read.parquet(os.path.join(folder, "split")).where(F.col("split") == "test").select(ID)
     test = checkpointed(score_with_gbm(model, features, table.join(split, ID), [ID, LABEL]))
     roc = stats.roc_points(test, LABEL, "pd")
