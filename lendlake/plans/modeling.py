@@ -235,9 +235,10 @@ def feature_importance_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def score_portfolio(spark: SparkSession, feeds_dir: str, table: DataFrame | None = None) -> DataFrame:
     """Score the modelling table with the saved model: pd, score, band and policy limits."""
-    folder = ensure_models(spark, feeds_dir)
+    built = build_model_dataset(Feeds(spark, feeds_dir)) if table is None else None
+    folder = ensure_models(spark, feeds_dir, table=built)
     model, features = load_gbm(spark, folder)
-    table = table if table is not None else build_model_dataset(Feeds(spark, feeds_dir))
+    table = built if table is None else table
     p = score_with_gbm(model, features, table, [ID])
     score = pd_to_score(F.col("pd"))
     out = p.select(ID, F.round("pd", 6).alias("pd_rounded"), "pd", score.alias("score")).withColumn(

@@ -37,3 +37,13 @@ def test_validation_record_equals_plain_counts(spark):
     gap = max(sum(b >= t for b in bad) / len(bad) - sum(g >= t for g in good) / len(good) for t in bad)
     assert math.isclose(record.ks, gap, abs_tol=1e-4)
     assert sum(x["n"] for x in record.lift) == len(rows) and sum(x["bads"] for x in record.lift) == len(bad)
+
+
+def test_modelling_table_is_built_once_when_models_are_missing(spark, tmp_path, monkeypatch):
+    built = []
+    monkeypatch.setattr(modeling, "build_model_dataset", lambda feeds: built.append(feeds) or spark.range(3).withColumnRenamed("id", "loan_id"))
+    monkeypatch.setattr(modeling, "model_folder", lambda *_: str(tmp_path / "models"))
+    monkeypatch.setattr(modeling, "train_pd_models", lambda *_, **__: None)
+    monkeypatch.setattr(modeling, "load_gbm", lambda *_: (None, []))
+    monkeypatch.setattr(modeling, "score_with_gbm", lambda model, features, table, keep: table.selectExpr("loan_id", "0.1D AS pd"))
+    assert modeling.score_portfolio(spark, str(tmp_path)).count() == 3 and len(built) == 1
