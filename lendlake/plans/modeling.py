@@ -100,6 +100,10 @@ def with_validation_indicator(df: DataFrame, share: float = VALIDATION_SHARE) ->
 
 
 def fit_gbt(train: DataFrame, features: list[str]) -> PipelineModel:
+    """Fit the boosted trees on no more parts than there are cores, since every level of every tree passes over all parts."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() > cores:
+        train = train.repartition(cores)
     return gbt_pipeline(features).fit(with_validation_indicator(train))
 
 
@@ -151,11 +155,14 @@ def fit_and_save(spark: SparkSession, table: DataFrame, folder: str, cv: bool =
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     n_train, n_test = train.count(), test.count()
 
-    gbm = fit_gbt(train, features)
+    # the fits don't need each other; side by side, one's short stages fill the cores that another's leave idle
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logistic = pool.submit(fit_logistic, train, features)
+        folds = pool.submit(cross_validated_auc, train, features) if cv else None
+        gbm = fit_gbt(train, features)
+        lr, scaler = logistic.result()
+        cv_auc = folds.result() if folds else None
     gbm_auc = auc_of(probability(gbm.transform(test)))
-    cv_auc = cross_validated_auc(train, features) if cv else None
-
-    lr, scaler = fit_logistic(train, features)
     lr_auc = auc_of(probability(lr.transform(standardise_with(test, features, scaler))))
 
     gbm.write().overwrite().save(os.path.join(folder, "gbm"))

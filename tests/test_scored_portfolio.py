@@ -47,3 +47,12 @@ def test_modelling_table_is_built_once_when_models_are_missing(spark, tmp_path,
     monkeypatch.setattr(modeling, "load_gbm", lambda *_: (None, []))
     monkeypatch.setattr(modeling, "score_with_gbm", lambda model, features, table, keep: table.selectExpr("loan_id", "0.1D AS pd"))
     assert modeling.score_portfolio(spark, str(tmp_path)).count() == 3 and len(built) == 1
+
+
+def test_boosted_trees_are_fitted_on_no_more_parts_than_cores(spark, monkeypatch):
+    class Parts:
+        fit = staticmethod(lambda rows: rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(modeling, "gbt_pipeline", lambda features: Parts)
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(100).withColumnRenamed("id", "loan_id")
+    assert modeling.fit_gbt(rows.repartition(3 * cores), []) == cores and modeling.fit_gbt(rows.coalesce(1), []) == 1
