@@ -203,6 +203,20 @@ def test_copies_and_quotations_on_unmarked_pages_stay(spark):
     assert found == dict(enumerate(texts))
 
 
+def test_all_pages_of_a_host_tell_its_boilerplate(spark):
+    frame = "this same line stands around every article of the host today"
+    share = "send this story to all of your friends and neighbours now"
+    story = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    page = lambda x: f'<footer>{frame}</footer><article><p>{x}</p><p>{frame}</p><div class="share-this">{share}</div><div class="share-price">{x} rose</div></article>'
+    rows = [(i, "http://h.example/", page(story(f"a{i}x"))) for i in range(4)]
+    rows += [(4, "http://h.example/", f"<div>{frame}</div><p>{story('b')}</p>"), (5, "http://other.example/", f"<div>{frame}</div><p>{story('b')}</p>")]
+    found = {x.page_id: x.text for x in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # The only page without an article loses the line that stands around the others' articles; in an article, that line stays.
+    assert found[4] == story("b") and found[5] == f"{frame}\n{story('b')}"
+    assert all(found[i] == f"{story(f'a{i}x')}\n{frame}\n{story(f'a{i}x')} rose" for i in range(4))
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_only_whole_names_leave_out_and_never_the_article():
     article = '<article><div class="entry-header"><h1>Title</h1></div><p>Some text.</p><div class="share-buttons">Send</div></article>'
     for around in ('div class="page no-sidebar"', 'div class="sidebar"', 'form id="page"', "aside"):
