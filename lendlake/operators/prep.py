@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from lendlake.operators.joins import attach_one_row
 from lendlake.operators.ranking import exact_quantiles, running_totals
@@ -66,11 +66,15 @@ def impute(df: DataFrame, numeric: Sequence[str] | None = None, text: Sequence[s
     """Fill nulls: numeric columns with their exact median, text columns with their mode.
 
     Statistics come from ``fit_on`` (default ``df``); a column with no value at all stays null.
-    Numeric columns whose median is fractional become double.
+    Numeric columns whose median is fractional become double.  A median is only looked for where it
+    can change something: columns of doubles without a null stay as they are.
     """
     fit = fit_on if fit_on is not None else df
     numeric = list(numeric) if numeric is not None else numeric_columns(df, exclude)
     text = list(text) if text is not None else string_columns(df, exclude)
+    doubles = [f.name for f in df.schema.fields if f.name in numeric and isinstance(f.dataType, DoubleType)]
+    nulls = df.agg(F.lit(0), *[F.count_if(F.col(c).isNull()).alias(c) for c in doubles]).first()
+    numeric = [c for c in numeric if c not in doubles or nulls[c]]
     medians = column_quantiles(fit, numeric, [0.5], **kwargs)
     modes = column_modes(fit, text)
     cols = []

@@ -161,6 +161,14 @@ def test_impute_and_winsorise(spark):
     assert w.x.dropna().between(lo, hi).all() and w.x.isna().sum() == 10
 
 
+def test_impute_ranks_only_columns_that_need_a_median(spark, monkeypatch):
+    ranked, quantiles = [], prep.column_quantiles
+    monkeypatch.setattr(prep, "column_quantiles", lambda df, cols, *rest, **kwargs: ranked.extend(cols) or quantiles(df, cols, *rest, **kwargs))
+    df = spark.createDataFrame([(1.5, None, 1), (2.0, 4.0, 2)], "full double, gap double, whole int")
+    assert sorted(map(tuple, prep.impute(df).collect())) == [(1.5, 4.0, 1.0), (2.0, 4.0, 2.0)]
+    assert ranked == ["gap", "whole"] and prep.impute(df.limit(0)).count() == 0
+
+
 def test_class_weights_balance(spark):
     df = spark.createDataFrame([(i, 1 if i < 3 else 0) for i in range(10)], "id int, y int")
     w = {r["y"]: (r["rows"], r["weight"]) for r in prep.class_weights(df, "y").collect()}
