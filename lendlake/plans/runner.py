@@ -18,7 +18,7 @@ from lendlake.plans.dataset import build_model_dataset
 from lendlake.plans.modeling import ID, LABEL, load_gbm, score_with_gbm, train_pd_models
 from lendlake.plans.monitoring import monthly_report
 from lendlake.functions.scoring import band_attributes, band_strict, pd_to_score
-from lendlake.session import run_folder
+from lendlake.session import checkpointed, run_folder
 from lendlake.sources.catalog import Feeds
 from lendlake.sources.ingest import ingest_feeds
 
@@ -105,7 +105,7 @@ def run_steps(spark: SparkSession, feeds_dir: str, work: str, steps: str | None
             raise Skipped("model or modelling table missing")
         model, features = load_gbm(spark, models)
         table = spark.read.parquet(table_path)
-        scored = score_with_gbm(model, features, table, [ID, LABEL, *features])
+        scored = checkpointed(score_with_gbm(model, features, table, [ID, LABEL, *features]))  # the report reads it several times
         month = run_month or dt.date.today()
         report, drift = monthly_report(scored, scored, features, month)
         label = month.strftime("%Y%m")

@@ -197,6 +197,23 @@ def test_gbt_fit_is_deterministic(spark, trained):
     assert sorted(a) == sorted(b)
 
 
+def test_runner_scores_every_loan_once_for_the_report(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="steps-")
+    spark.createDataFrame([(i, i % 2, float(i)) for i in range(40)], "loan_id long, target_default int, x double").write.parquet(os.path.join(work, "model_dataset"))
+    spark.range(1).write.json(os.path.join(work, "models", "metrics"))
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(x):
+        scored.add(1)
+        return x / 40
+
+    monkeypatch.setattr(runner, "load_gbm", lambda *_: (None, ["x"]))
+    monkeypatch.setattr(runner, "score_with_gbm", lambda model, features, df, keep: df.select(*keep, probability("x").alias("pd")))
+    assert runner.run_steps(spark, work, work, "only 5").first()["status"] == "OK"
+    assert scored.value == 40
+
+
 def test_runner_skips_steps_without_inputs(spark, odd):
     work = tempfile.mkdtemp(prefix="steps-")
     log = {r["step"]: r for r in runner.run_steps(spark, odd, work, "from 3").collect()}
