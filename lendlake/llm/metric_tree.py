op7_top_products: search a tree with many queries at once

Symptom: CPU seconds grew much faster than the table: five times the vectors took fifteen times the CPU, 4 s and 61 s.
Evidence: One stage held 57 of the task seconds. Each query walked each tree alone, in about 5 ms of small array calls, and integer products don't use the fast matrix routines.
Fix: Up to 1,024 queries now go through a tree together, and a leaf is multiplied with all of them in one matrix product. Doubles are used only where they are exact, integers elsewhere.
Effect: at 0.6 GB of input CPU 242 -> 150 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11374 -> 924 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 834 -> 55 s, peak JVM execution memory of a task 264 -> 264 MB; with hot keys, at 0.6 GB of input CPU 229 -> 153 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,8 +4,9 @@ An inner product is no metric, but with one more coordinate that gives all store
 length, the nearest vector is the one with the largest inner product.  The vectors are dealt into
 pages: by the nearest of a few pivots, and pages that would grow past ``PAGE_ROWS`` are split by
 hash.  Each page is an M-tree whose nodes keep a covering radius and the distance to their parent.
-A search opens nodes best first and, by the triangle inequality, skips children and entries whose
-stored distances show that they can't reach the best ``k``, without computing their distance.
+Many queries of a block go through a tree together, each to its nearest child first.  By the triangle
+inequality they skip children and entries whose stored distances show that they can't reach the best
+``k``, without computing their distance; a leaf is multiplied with all queries that it gets in one go.
 
 Every block of queries meets every page, and only ``k`` rows per query leave a page.  Pruning has
 a margin for rounding; the scores themselves are integers, so results are exact.
@@ -13,8 +14,6 @@ a margin for rounding; the scores themselves are integers, so results are exact.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +25,10 @@ PIVOTS = 32
 PAGE_ROWS = 8192
 QUERY_ROWS = 4096
 LEAF, FAN = 128, 8
+#: Queries that go through a tree together; more would only take more memory.
+TOGETHER = 1024
+#: Stands for the score of no row.
+LOWEST = -np.iinfo(np.int64).max
 
 
 class Node:
@@ -61,40 +64,77 @@ class Tree:
     """An M-tree over the rows of an integer matrix, for largest inner products."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        lengths = (vectors.astype(float) ** 2).sum(axis=1)
+        order = np.argsort(ids, kind="stable")  # of two rows, the one with the smaller id comes first
+        lengths = (vectors.astype(float) ** 2).sum(axis=1)[order]
         self.most = float(lengths.max())
-        points = np.column_stack([vectors, np.sqrt(self.most - lengths)]).astype(float)
+        points = np.column_stack([vectors[order], np.sqrt(self.most - lengths)])
+        # Doubles multiply much faster than integers, and are exact for whole numbers up to 2**53.
+        self.ids, self.vectors = ids[order], points[:, :-1] if self.most < 2**53 else vectors[order]
         self.root = Node(points, np.arange(len(ids)), None)
 
-    def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, -id) of rows whose id isn't ``own``; equal scores prefer small ids."""
-        point = np.append(query, 0).astype(float)
-        constant = float((point**2).sum()) + self.most
-        best: list[tuple[int, int]] = []
-        reach = np.inf  # distance of the k-th best so far, and a margin for rounding
-        first = float(np.linalg.norm(point - self.root.center))
-        heap = [(max(0.0, first - self.root.radius), 0, first, self.root)]
-        turn = 0
-        while heap and heap[0][0] <= reach:
-            _, _, distance, node = heapq.heappop(heap)
-            if node.rows is None:
-                for i in np.flatnonzero(np.abs(distance - node.ups) - node.radii <= reach):
-                    child = node.children[i]
-                    to = float(np.linalg.norm(point - child.center))
-                    if to - child.radius <= reach:
-                        turn += 1
-                        heapq.heappush(heap, (max(0.0, to - child.radius), turn, to, child))
-                continue
-            rows = node.rows[np.abs(distance - node.row_ups) <= reach]
-            scores, ids = self.vectors[rows] @ query, self.ids[rows]
-            others = ids != own
-            scores, ids = scores[others], ids[others]
-            order = np.lexsort((ids, -scores))[:k]
-            best = sorted([*best, *zip(scores[order].tolist(), (-ids[order]).tolist(), strict=True)], reverse=True)[:k]
-            if len(best) == k:
-                reach = max(0.0, constant - 2 * best[-1][0]) ** 0.5 * (1 + 1e-9) + 1e-3
-        return best
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, row id and score of the ``k`` best rows of every query, without rows of its ``own`` id; equal scores prefer small ids."""
+        best = Best(self, own, queries, k)
+        for start in range(0, len(own), TOGETHER):
+            asked = np.arange(start, min(start + TOGETHER, len(own)))
+            best.visit(self.root, asked, np.linalg.norm(best.points[asked] - self.root.center, axis=1))
+        found = best.rows < len(self.ids)
+        return np.repeat(own, found.sum(axis=1)), self.ids[best.rows[found]], best.scores[found]
+
+
+class Best:
+    """The best rows of a tree so far, for many queries that go through it together."""
+
+    def __init__(self, tree: Tree, own: np.ndarray, queries: np.ndarray, k: int):
+        self.points = np.column_stack([queries, np.zeros(len(queries))]).astype(float)
+        self.constant = (self.points**2).sum(axis=1) + tree.most
+        kind = float if self.constant.max() < 2**53 else np.int64
+        self.own, self.ids, self.queries, self.vectors = own, tree.ids, queries, tree.vectors.astype(kind, copy=False)
+        self.scores = np.full((len(own), k), LOWEST)
+        self.rows = np.full((len(own), k), len(tree.ids))  # no row yet
+        self.reach = np.full(len(own), np.inf)  # distance of the k-th best so far, and a margin for rounding
+
+    def visit(self, node: Node, asked: np.ndarray, away: np.ndarray) -> None:
+        """Search ``node`` for the queries ``asked``, which are ``away`` from its center."""
+        if node.rows is not None:
+            reach = self.reach[asked]
+            rows = node.rows[(node.row_ups >= (away - reach).min()) & (node.row_ups <= (away + reach).max())]
+            for start in range(0, len(rows), LEAF):
+                self.compare(asked, rows[start : start + LEAF])
+            return
+        to = np.full((len(asked), len(node.children)), np.inf)
+        for i, child in enumerate(node.children):
+            near = np.abs(away - node.ups[i]) - node.radii[i] <= self.reach[asked]
+            to[near, i] = np.linalg.norm(self.points[asked[near]] - child.center, axis=1)
+        nearest = to.argmin(axis=1)
+        for first in (True, False):  # what a query finds in its nearest child spares it others
+            for i, child in enumerate(node.children):
+                here = ((nearest == i) == first) & (to[:, i] - child.radius <= self.reach[asked])
+                if here.any():
+                    self.visit(child, asked[here], to[here, i])
+
+    def compare(self, asked: np.ndarray, rows: np.ndarray) -> None:
+        """Take the better ones of ``rows`` for the queries ``asked``."""
+        k = self.scores.shape[1]
+        products = self.queries[asked].astype(self.vectors.dtype) @ self.vectors[rows].T
+        products[self.own[asked, None] == self.ids[rows]] = LOWEST
+        least = self.scores[asked, -1:]
+        if len(rows) > k:  # only the k best of these rows can matter
+            least = np.maximum(least, np.partition(products, -k, axis=1)[:, [-k]])
+        query, row = np.nonzero((products >= least) & (products > LOWEST))
+        score, query, row = products[query, row].astype(np.int64), asked[query], rows[row]
+        better = (score > self.scores[query, -1]) | (row < self.rows[query, -1])
+        if not better.any():
+            return
+        changed = np.unique(query[better])
+        query = np.concatenate([np.repeat(changed, k), query[better]])
+        score = np.concatenate([self.scores[changed].ravel(), score[better]])
+        row = np.concatenate([self.rows[changed].ravel(), row[better]])
+        order = np.lexsort((row, -score, query))
+        top = order[np.searchsorted(query[order], changed)[:, None] + np.arange(k)]
+        self.scores[changed], self.rows[changed] = score[top], row[top]
+        full = changed[self.rows[changed, -1] < len(self.ids)]
+        self.reach[full] = np.sqrt(np.maximum(0, self.constant[full] - 2 * self.scores[full, -1].astype(float))) * (1 + 1e-9) + 1e-3
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, dims: int) -> np.ndarray:
@@ -157,13 +197,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     right = queries.withColumn("block", block).withColumn("page", every(pages)).groupBy("page", "block")
 
     def search(page: pa.Table, asked: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, int]] = []
+        columns: tuple = ([], [], [])
         if page.num_rows and asked.num_rows:
             tree = Tree(page.column("vec_id").to_numpy(), matrix(page.column("v"), size))
-            for own, query in zip(asked.column("vec_id").to_numpy().tolist(), matrix(asked.column("v"), size), strict=True):
-                out += [(own, -i, score) for score, i in tree.search(own, query, k)]
-        columns = np.array(out, np.int64).reshape(-1, 3).T
-        return pa.table([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
+            columns = tree.search(asked.column("vec_id").to_numpy(), matrix(asked.column("v"), size), k)
+        return pa.table([pa.array(x, pa.int64()) for x in columns], ["query_id", "vec_id", "score"])
 
     found = left.cogroup(right).applyInArrow(search, schema)
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lendlake.llm import metric_tree, toxicity
@@ -28,6 +29,38 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert metric_tree.top_products(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1, 10**8])  # the larger products aren't exact as doubles
+def test_queries_search_a_tree_together(monkeypatch, scale):
+    monkeypatch.setattr(metric_tree, "LEAF", 16)
+    draw, k = np.random.default_rng(5), 5
+    vectors = np.concatenate([draw.integers(-9, 9, (400, 6)), np.full((60, 6), 7), np.zeros((40, 6), int)]) * scale + draw.integers(0, 2, (500, 6))
+    ids = draw.permutation(500)
+    ids[:20] = ids[20:40]  # ids that come twice
+    tree, compared = metric_tree.Tree(ids, vectors), []
+    compare = metric_tree.Best.compare
+    monkeypatch.setattr(metric_tree.Best, "compare", lambda self, asked, rows: (compared.append(len(asked)), compare(self, asked, rows)))
+    own, queries = np.arange(300), np.concatenate([vectors[:200], draw.integers(-9, 9, (100, 6)) * scale])
+    found = sorted(zip(*(x.tolist() for x in tree.search(own, queries, k)), strict=True))
+    expected = []
+    for i, query in zip(own.tolist(), queries, strict=True):
+        scores = vectors @ query
+        expected += [(i, int(ids[n]), int(scores[n])) for n in [n for n in np.lexsort((ids, -scores)) if ids[n] != i][:k]]
+    assert found == sorted(expected)
+    assert sum(compared) > 3 * len(compared)  # many queries a multiplication
+
+
+def test_few_vectors_give_few_products():
+    tree = metric_tree.Tree(np.array([4, 2, 9]), np.array([[1, 0], [1, 0], [0, 3]]))
+    found = tree.search(np.array([4, 7]), np.array([[1, 0], [0, 0]]), 5)
+    assert sorted(zip(*(x.tolist() for x in found), strict=True)) == [(4, 2, 1), (4, 9, 0), (7, 2, 0), (7, 4, 0), (7, 9, 0)]
+
+
+def test_vector_without_id_spoils_no_better_ones():
+    tree = metric_tree.Tree(np.array([4, np.nan, 2]), np.array([[3, 0], [0, 1], [3, 0]]))  # a null id arrives as NaN
+    found = tree.search(np.array([4, 7]), np.array([[1, 0], [1, 0]]), 1)
+    assert sorted(zip(*(x.tolist() for x in found), strict=True)) == [(4, 2, 3), (7, 2, 3)]
+
+
 def test_toxicity_of_unseen_texts(spark):
     draw = random.Random(4)
     syllables = ["th", "er", "on", "an", "re", "in", "ed", "nd", "ha", "at"]
