@@ -10,6 +10,7 @@ import datetime as dt
 import os
 import time
 import traceback
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from lendlake.plans.monitoring import monthly_report
 from lendlake.functions.scoring import band_attributes, band_strict, pd_to_score
 from lendlake.session import checkpointed, run_folder
 from lendlake.sources.catalog import Feeds
-from lendlake.sources.ingest import ingest_feeds
+from lendlake.sources.ingest import SUMMARY_SCHEMA, ingest_feeds
 
 STEP_NAMES = {
     1: "Data Ingestion",
@@ -63,14 +64,25 @@ def run_steps(spark: SparkSession, feeds_dir: str, work: str, steps: str | None
     typed = os.path.join(work, "typed")
     table_path = os.path.join(work, "model_dataset")
     models = os.path.join(work, "models")
+    chosen = parse_steps(steps)
 
     def done(path: str) -> bool:
         return _exists(spark, os.path.join(path, "_SUCCESS"))
 
+    @cache
+    def scored_loans() -> tuple[DataFrame, list[str]]:
+        """Every loan with its label, inputs and probability, and the names of the inputs.
+
+        Scoring and monitoring share it if both run; the report reads it several times."""
+        model, features = load_gbm(spark, models)
+        return checkpointed(score_with_gbm(model, features, spark.read.parquet(table_path), [ID, LABEL, *features])), features
+
     def step1() -> tuple[str, str]:
         summary, status = ingest_feeds(spark, feeds_dir, typed)
-        summary.coalesce(1).write.mode("overwrite").json(os.path.join(work, "load_summary"))
-        ok = summary.where(F.col("status") == "OK").count()
+        summary_path = os.path.join(work, "load_summary")
+        summary.coalesce(1).write.mode("overwrite").json(summary_path)
+        # the summary itself would read every typed table again
+        ok = spark.read.schema(SUMMARY_SCHEMA).json(summary_path).where(F.col("status") == "OK").count()
         return ("PARTIAL" if status == "PARTIAL" else "OK"), f"{ok} feeds loaded"
 
     def step2() -> tuple[str, str]:
@@ -91,8 +103,11 @@ def run_steps(spark: SparkSession, feeds_dir: str, work: str, steps: str | None
     def step4() -> tuple[str, str]:
         if not done(os.path.join(models, "metrics")) or not done(table_path):
             raise Skipped("model or modelling table missing")
-        model, features = load_gbm(spark, models)
-        scored = score_with_gbm(model, features, spark.read.parquet(table_path), [ID])
+        if 5 in chosen:
+            scored, _ = scored_loans()
+        else:
+            model, features = load_gbm(spark, models)
+            scored = score_with_gbm(model, features, spark.read.parquet(table_path), [ID])
         score = pd_to_score(F.col("pd"))
         out = scored.select(ID, F.round("pd", 6).alias("pd"), score.alias("score")).withColumn(
             "band", band_strict(F.col("score"))
@@ -103,9 +118,7 @@ def run_steps(spark: SparkSession, feeds_dir: str, work: str, steps: str | None
     def step5() -> tuple[str, str]:
         if not done(os.path.join(models, "metrics")) or not done(table_path):
             raise Skipped("model or modelling table missing")
-        model, features = load_gbm(spark, models)
-        table = spark.read.parquet(table_path)
-        scored = checkpointed(score_with_gbm(model, features, table, [ID, LABEL, *features]))  # the report reads it several times
+        scored, features = scored_loans()
         month = run_month or dt.date.today()
         report, drift = monthly_report(scored, scored, features, month)
         label = month.strftime("%Y%m")
@@ -119,7 +132,7 @@ def run_steps(spark: SparkSession, feeds_dir: str, work: str, steps: str | None
 
     bodies = {1: step1, 2: step2, 3: step3, 4: step4, 5: step5}
     log = []
-    for step in parse_steps(steps):
+    for step in chosen:
         start = time.time()
         try:
             status, detail = bodies[step]()

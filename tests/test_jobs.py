@@ -141,6 +141,20 @@ def test_csv_ingest_round_trip_and_missing_feeds(spark, sf001):
         assert rows[feed]["rows"] == getattr(f, feed).count()
 
 
+def test_runner_makes_the_load_summary_once(spark, monkeypatch, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def status(feed):
+        made.add(1)
+        return "NOT_FOUND" if feed == "c" else "OK"
+
+    summary = spark.createDataFrame([("a",), ("b",), ("c",)], "table_name string").withColumn("status", status("table_name"))
+    monkeypatch.setattr(runner, "ingest_feeds", lambda *_: (summary, "PARTIAL"))
+    log = runner.run_steps(spark, str(tmp_path), str(tmp_path), "only 1").first()
+    assert (log.status, log.detail, made.value) == ("PARTIAL", "2 feeds loaded", 3)
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     """Both models trained on the smallest feeds, saved to a private folder."""
@@ -212,6 +226,10 @@ def test_runner_scores_every_loan_once_for_the_report(spark, monkeypatch):
     monkeypatch.setattr(runner, "score_with_gbm", lambda model, features, df, keep: df.select(*keep, probability("x").alias("pd")))
     assert runner.run_steps(spark, work, work, "only 5").first()["status"] == "OK"
     assert scored.value == 40
+    log = runner.run_steps(spark, work, work, "from 4").collect()
+    assert [r["status"] for r in log] == ["OK", "OK"] and log[0]["detail"] == "40 records scored"
+    assert scored.value == 80  # scoring and the report share one pass
+    assert spark.read.parquet(os.path.join(work, "scored")).count() == 40
 
 
 def test_runner_skips_steps_without_inputs(spark, odd):
